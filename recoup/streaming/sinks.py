@@ -1,0 +1,27 @@
+"""An exactly-once keyed sink for ``foreachBatch``: upsert changed keys into a versioned table.
+
+Each micro-batch carries the full current values of the keys it changed
+(update output mode). The new table version is the previous one without those
+keys plus the batch rows, committed under the batch id; a batch replayed after a
+failure finds its commit and is skipped, so restarts neither lose nor repeat rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from recoup.plans.store import TableStore
+
+
+def upsert(store: TableStore, table: str, batch: DataFrame, keys: list[str], batch_id: int) -> None:
+    run = f"batch-{batch_id:012d}"
+    if store.committed(table, run=run) is not None:
+        return
+    previous = store.read(table)
+    if previous is None:
+        merged = batch
+    else:
+        cond = [previous[k].eqNullSafe(batch[k]) for k in keys]
+        kept = previous.join(batch.select(*keys), cond, "left_anti")
+        merged = kept.unionByName(batch.select(*previous.columns))
+    store.write(merged, table, run)
