@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from recoup.functions.ntile import ntile
 
-_LOC = F.col("location_id").asc_nulls_last()
+
+def _loc():
+    return F.col("location_id").asc_nulls_last()
 
 
 def location_quintiles(sales: DataFrame, k: int = 5, strategy: str = "distributed") -> DataFrame:
@@ -22,9 +24,9 @@ def location_quintiles(sales: DataFrame, k: int = 5, strategy: str = "distribute
         "rev",
         (F.col("current_rev") - F.col("prior_rev")).alias("_growth"),
     )
-    ranked = ntile(base, k, [F.col("rev").asc_nulls_last(), _LOC], "revenue_rank", strategy=strategy)
+    ranked = ntile(base, k, [F.col("rev").asc_nulls_last(), _loc()], "revenue_rank", strategy=strategy)
     ranked = ntile(
-        ranked, k, [F.col("_growth").asc_nulls_last(), _LOC], "growth_rank", strategy=strategy
+        ranked, k, [F.col("_growth").asc_nulls_last(), _loc()], "growth_rank", strategy=strategy
     )
     return ranked.select("location_id", "revenue_rank", "growth_rank")
 
@@ -33,11 +35,11 @@ def pair_quintiles(activity: DataFrame, k: int = 5, strategy: str = "distributed
     """Quintiles within each pack: frequency by orders, recency by days since (recent is 5)."""
     base = activity.select("location_id", "pack_id", "orders", "days_since")
     ranked = ntile(
-        base, k, [F.col("orders").asc_nulls_last(), _LOC], "frequency_rank",
+        base, k, [F.col("orders").asc_nulls_last(), _loc()], "frequency_rank",
         partition_by=["pack_id"], strategy=strategy,
     )
     ranked = ntile(
-        ranked, k, [F.col("days_since").desc_nulls_first(), _LOC], "recency_rank",
+        ranked, k, [F.col("days_since").desc_nulls_first(), _loc()], "recency_rank",
         partition_by=["pack_id"], strategy=strategy,
     )
     return ranked.select("location_id", "pack_id", "frequency_rank", "recency_rank")
@@ -47,7 +49,7 @@ def cadence_quintile(gaps: DataFrame, k: int = 5, strategy: str = "distributed")
     """Quintile within each pack of the mean gap, longest first, so the shortest gap gets 5."""
     base = gaps.select("location_id", "pack_id", "avg_gap_days")
     ranked = ntile(
-        base, k, [F.col("avg_gap_days").desc_nulls_first(), _LOC], "cadence_rank",
+        base, k, [F.col("avg_gap_days").desc_nulls_first(), _loc()], "cadence_rank",
         partition_by=["pack_id"], strategy=strategy,
     )
     return ranked.select("location_id", "pack_id", "cadence_rank")

@@ -14,8 +14,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+_TYPES = {
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "string": T.StringType(),
+    "date": T.DateType(),
+    "decimal(23,2)": T.DecimalType(23, 2),
+    "timestamp_ntz": T.TimestampNTZType(),
+}
+
+
 def _schema(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """A schema from "name type, ..." with the few types the inputs use."""
+    fields = []
+    for item in spec.split(", "):
+        name, kind = item.split(" ")
+        fields.append(T.StructField(name, _TYPES[kind], True))
+    return T.StructType(fields)
 
 
 SCHEMAS: dict[str, T.StructType] = {

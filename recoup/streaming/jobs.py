@@ -47,7 +47,8 @@ def _run(writer, once: bool):
 
 
 def stream_transaction_ingest(
-    spark, data_dir, output_dir: str | None = None, dedupe_delay: str = "7 days", once: bool = True
+    spark, data_dir, output_dir: str | None = None, dedupe_delay: str = "7 days", once: bool = True,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Accept lines with delivery point, SKU and ship date; drop exact resends; quarantine the rest.
 
@@ -58,7 +59,7 @@ def stream_transaction_ingest(
     which commit each micro-batch exactly once.
     """
     folder = _folder(spark, output_dir, "ingest", data_dir)
-    lines = line_stream(spark, data_dir)
+    lines = line_stream(spark, data_dir, files_per_batch)
     valid = F.col("delivery_id").isNotNull() & F.col("sku").isNotNull() & F.col("ship_date").isNotNull()
     accepted = (
         lines.where(valid)
@@ -83,14 +84,15 @@ def stream_transaction_ingest(
 
 
 def stream_location_sales(
-    spark, data_dir, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None, once: bool = True
+    spark, data_dir, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None, once: bool = True,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Running lookback revenue and 60-day periods per location, upserted per micro-batch."""
     cfg = WinbackConfig(as_of=as_of)
     folder = _folder(spark, output_dir, f"location_sales-{as_of}", data_dir)
     store = TableStore(spark, folder)
     deliveries = Sources(spark, data_dir).deliveries.select("delivery_id", "location_id")
-    lines = sales.lookback_filter(line_stream(spark, data_dir), cfg).join(deliveries, "delivery_id")
+    lines = sales.lookback_filter(line_stream(spark, data_dir, files_per_batch), cfg).join(deliveries, "delivery_id")
     prior = F.col("ship_date").between(F.lit(cfg.prior_start), F.lit(cfg.current_start))
     current = F.col("ship_date").between(F.lit(cfg.current_start), F.lit(cfg.as_of))
     zero = F.lit(0).cast("decimal(23,2)")
@@ -109,7 +111,8 @@ def stream_location_sales(
 
 
 def stream_pair_trailing_metrics(
-    spark, data_dir, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None, once: bool = True
+    spark, data_dir, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None, once: bool = True,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Running trailing metrics per pair.
 
@@ -122,7 +125,7 @@ def stream_pair_trailing_metrics(
     folder = _folder(spark, output_dir, f"pair_metrics-{as_of}", data_dir)
     store = TableStore(spark, folder)
     s = Sources(spark, data_dir)
-    lines = sales.lookback_sales_lines(line_stream(spark, data_dir), s.deliveries, s.sku_packs, cfg)
+    lines = sales.lookback_sales_lines(line_stream(spark, data_dir, files_per_batch), s.deliveries, s.sku_packs, cfg)
     d = cfg.as_of
     windows = {
         "15m": F.col("ship_date").between(F.lit(cfg.lookback_start), F.lit(d)),

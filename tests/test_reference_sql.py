@@ -1,0 +1,29 @@
+"""Every query agrees with its DuckDB restatement, on the smallest tables and on odd rows."""
+
+import pytest
+
+from recoup.plans.reference_sql import ALL
+from tests.sql_check import duck_rows, run_query, spark_rows
+
+FAST = [
+    "hierarchy_label", "workflow_rollup", "lookback_sales_lines", "location_sales",
+    "location_quintiles", "pair_quintiles", "purchase_sequence", "purchase_gaps",
+    "cadence_quintile", "trailing_metrics", "anchor_purchase", "anchor_purchase_latest",
+    "detect_losses", "recurrence", "average_selling_price", "location_country",
+    "rms_score", "price_realization", "enrich_products", "stage_losses", "brand_skus",
+    "winback_leads", "winback_leads_deduped", "pair_feature_table", "pack_loss_summary",
+    "monthly_pair_revenue", "unmapped_sales_report", "late_line_summary",
+    "transaction_lines_validate", "dimension_key_audit", "territory_product_lines",
+]
+
+
+@pytest.mark.parametrize("name", sorted(ALL))
+def test_query_matches_sql_small(spark, data_root, out_dir, name):
+    data = f"{data_root}/sf0.001"
+    assert spark_rows(run_query(spark, name, data, out_dir)) == duck_rows(ALL[name], data)
+
+
+@pytest.mark.parametrize("name", FAST)
+def test_query_matches_sql_odd_rows(spark, data_root, out_dir, name):
+    data = f"{data_root}/odd"
+    assert spark_rows(run_query(spark, name, data, out_dir)) == duck_rows(ALL[name], data)
