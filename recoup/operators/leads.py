@@ -36,7 +36,7 @@ def lead_candidates(stage: DataFrame, locations: DataFrame, brand_rows: DataFram
 def grade(
     candidates: DataFrame,
     partition_by: tuple[str, ...] = (),
-    strategy: str = "distributed",
+    strategy: str = "auto",
 ) -> DataFrame:
     """Sextile of score descending (ties by the lead columns), and its letter grade."""
     order = [F.col("score").desc_nulls_first()] + [F.col(c).asc_nulls_last() for c in GRADE_TIES]
@@ -48,7 +48,7 @@ def leads_from_candidates(
     candidates: DataFrame,
     dedupe_first: bool = False,
     keep: tuple[str, ...] = (),
-    strategy: str = "distributed",
+    strategy: str = "auto",
 ) -> DataFrame:
     """Grade candidates, project the lead columns and drop exact duplicate rows.
 

@@ -40,7 +40,7 @@ PAIR = ["location_id", "pack_id"]
 class Analysis:
     """Shared intermediates of one run (one set of inputs and parameters)."""
 
-    def __init__(self, sources: Sources, cfg: WinbackConfig | None = None, strategy: str = "distributed"):
+    def __init__(self, sources: Sources, cfg: WinbackConfig | None = None, strategy: str = "auto"):
         self.src = sources
         self.cfg = cfg or WinbackConfig()
         self.strategy = strategy
@@ -66,8 +66,10 @@ class Analysis:
 
     @cached_property
     def location_sales(self) -> DataFrame:
+        """Per-location sales, checkpointed: both location rankings and their count read it."""
         s = self.src
-        return sales.location_sales(s.transaction_lines, s.deliveries, self.cfg)
+        ensure_checkpoint_dir(s.spark)
+        return sales.location_sales(s.transaction_lines, s.deliveries, self.cfg).checkpoint(eager=True)
 
     # ranks -------------------------------------------------------------------------
     @cached_property
@@ -138,7 +140,9 @@ class Analysis:
     # loss table --------------------------------------------------------------------------
     @cached_property
     def stage_table(self) -> DataFrame:
-        return self.stage()
+        """The loss table, checkpointed: lead lists and their grading read it several times."""
+        ensure_checkpoint_dir(self.src.spark)
+        return self.stage().checkpoint(eager=True)
 
     def stage(self) -> DataFrame:
         """The 27-column loss table at D: one row per loss pair, country and line-name copy."""

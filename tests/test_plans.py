@@ -1,6 +1,7 @@
 """Physical plans: filters reach the scan, only needed columns are read, no Python, no cartesian."""
 
 from recoup.config import WinbackConfig
+from recoup.operators import sales
 from recoup.plans.analysis import Analysis
 from recoup.sources.tables import Sources
 
@@ -10,16 +11,29 @@ def _plan(df) -> str:
 
 
 def test_date_filter_and_pruning_reach_the_scan(spark, data_root):
-    a = Analysis(Sources(spark, f"{data_root}/sf0.001"), WinbackConfig())
-    plan = _plan(a.location_sales)
+    src = Sources(spark, f"{data_root}/sf0.001")
+    plan = _plan(sales.location_sales(src.transaction_lines, src.deliveries, WinbackConfig()))
     assert "PushedFilters: [IsNotNull(ship_date), GreaterThan(ship_date,2024-09-30)" in plan
     scan = [line for line in plan.splitlines() if "transaction_lines" in line and "ReadSchema" in line]
     assert scan and all("loaded_at" not in line and "quantity" not in line for line in scan)
 
 
 def test_no_python_or_cartesian_in_stage(spark, data_root):
-    a = Analysis(Sources(spark, f"{data_root}/sf0.001"), WinbackConfig())
-    plan = _plan(a.stage_table)
+    # The distributed ranking is the path that inputs above the single-task bound take.
+    a = Analysis(Sources(spark, f"{data_root}/sf0.001"), WinbackConfig(), strategy="distributed")
+    plan = _plan(a.stage())
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan
     assert "Window" not in plan or "WindowGroupLimit" in plan
+
+
+def test_auto_ranking_switches_at_the_row_bound(spark):
+    from recoup.functions.ntile import choose_strategy
+
+    df = spark.range(10)
+    assert choose_strategy(df) == "window"
+    spark.conf.set("recoup.ntile.singleTaskRows", "9")
+    try:
+        assert choose_strategy(df) == "distributed"
+    finally:
+        spark.conf.unset("recoup.ntile.singleTaskRows")
