@@ -26,6 +26,17 @@ def month_end(year: int, month: int) -> date:
     return date(year, month, calendar.monthrange(year, month)[1])
 
 
+def month_ends(first_month: str, last_month: str) -> list[date]:
+    """Last days of the calendar months "YYYY-MM" from ``first_month`` to ``last_month``."""
+    y, m = int(first_month[:4]), int(first_month[5:7])
+    end = (int(last_month[:4]), int(last_month[5:7]))
+    days = []
+    while (y, m) <= end:
+        days.append(month_end(y, m))
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return days
+
+
 @dataclass(frozen=True)
 class WinbackConfig:
     """Everything the analysis hard-codes, plus the optional corrections.

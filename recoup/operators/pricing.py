@@ -79,3 +79,67 @@ def price_realization(
             ),
         )
     )
+
+
+def country_price_dispersion(
+    transaction_lines: DataFrame, addresses: DataFrame, cfg: WinbackConfig, k: int = 1000
+) -> DataFrame:
+    """Spread of unit prices per (sku, country) over [D - 15 months, D], beside the average.
+
+    Unit price is net sales over quantity of each line with a positive quantity;
+    returns and price credits move the average selling price but are not prices
+    paid. Quartiles come from KLL quantile sketches (``k`` sets their size): lines
+    are sketched per (account, sku) first, so a hot account reaches the address
+    join as one row per SKU, and the sketches merge per (sku, country). A sketch
+    is exact while it has seen at most ``k`` values; beyond that its rank error is
+    a small fraction of the group's lines and its memory stays bounded. ``asp`` is
+    the same average as ``average_selling_price`` (NULL when units sum to 0). The
+    country is the sold-to account's; an account with two countries counts in both.
+    """
+    window = F.col("ship_date").between(F.lit(cfg.lookback_start), F.lit(cfg.as_of))
+    qty = F.col("quantity").cast("bigint")
+    unit = F.when(qty > 0, F.col("net_sales").cast("double") / qty.cast("double"))
+    per_account = (
+        transaction_lines.where(window)
+        .groupBy("account_id", "sku")
+        .agg(
+            F.sum("net_sales").alias("net"),
+            F.sum(qty).alias("qty"),
+            F.count(unit).alias("n"),
+            F.min(unit).alias("lo"),
+            F.max(unit).alias("hi"),
+            F.kll_sketch_agg_double(unit, k).alias("sketch"),
+        )
+    )
+    grouped = (
+        per_account.join(addresses.select("account_id", "country"), "account_id")
+        .groupBy("sku", "country")
+        .agg(
+            F.sum("net").alias("net"),
+            F.sum("qty").alias("qty"),
+            F.sum("n").alias("n_priced_lines"),
+            F.min("lo").alias("min_price"),
+            F.max("hi").alias("max_price"),
+            F.kll_merge_agg_double("sketch", k).alias("sketch"),
+        )
+    )
+    quartiles = F.when(
+        F.col("n_priced_lines") > 0,
+        F.kll_sketch_get_quantile_double("sketch", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))),
+    )
+    return grouped.select(
+        "sku",
+        "country",
+        F.col("n_priced_lines").cast("bigint").alias("n_priced_lines"),
+        F.when(F.col("qty") != 0, F.col("net").cast("double") / F.col("qty").cast("double")).alias("asp"),
+        "min_price",
+        quartiles.alias("_q"),
+        "max_price",
+    ).select(
+        "sku", "country", "n_priced_lines", "asp", "min_price",
+        F.col("_q")[0].alias("p25_price"),
+        F.col("_q")[1].alias("median_price"),
+        F.col("_q")[2].alias("p75_price"),
+        "max_price",
+        (F.col("_q")[2] - F.col("_q")[0]).alias("iqr_price"),
+    )

@@ -176,3 +176,67 @@ def lead_fanout_audit(
         "n_lead_rows", "n_lead_pairs", "multi_account_locations",
         "multi_country_locations", "multi_name_skus", "multi_grade_pairs",
     )
+
+
+LEAD_KEY = ["location_id", "pack_id", "account_id", "sku"]
+
+
+def lead_grade_migration(first: DataFrame, second: DataFrame) -> DataFrame:
+    """How each lead's grade moved between two lead lists of one brand.
+
+    A lead is identified by (location, pack, account, anchor SKU); its several rows
+    (one per product name or country copy) reduce to the best grade and the pair's
+    opportunity before the lists are matched, NULL keys equal. ``movement`` is
+    'upgraded' or 'downgraded' when the letter improved or worsened (A is best),
+    'unchanged', 'new' for a lead only in the second list and 'dropped' for one
+    only in the first.
+    """
+
+    def best(df: DataFrame, tag: str) -> DataFrame:
+        return df.groupBy(*LEAD_KEY).agg(
+            F.min("grade").alias(f"grade_{tag}"),
+            F.max("opportunity").alias(f"opportunity_{tag}"),
+            F.lit(True).alias(f"in_{tag}"),
+        )
+
+    a = best(first, "d1")
+    b = best(second, "d2").select(
+        *[F.col(k).alias(f"_r_{k}") for k in LEAD_KEY], "grade_d2", "opportunity_d2", "in_d2"
+    )
+    j = a.join(b, [a[k].eqNullSafe(b[f"_r_{k}"]) for k in LEAD_KEY], "full_outer")
+    g1, g2 = F.col("grade_d1"), F.col("grade_d2")
+    movement = (
+        F.when(F.col("in_d1").isNull(), "new")
+        .when(F.col("in_d2").isNull(), "dropped")
+        .when(g2 < g1, "upgraded")
+        .when(g2 > g1, "downgraded")
+        .otherwise("unchanged")
+    )
+    keys = [
+        F.when(F.col("in_d1").isNotNull(), F.col(k)).otherwise(F.col(f"_r_{k}")).alias(k)
+        for k in LEAD_KEY
+    ]
+    return j.select(*keys, "grade_d1", "grade_d2", "opportunity_d1", "opportunity_d2",
+                    movement.alias("movement"))
+
+
+def account_loss_trend(losses: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per owning account and as-of date: loss pairs, their locations and opportunity.
+
+    ``losses`` holds as_of, location_id, pack_id and opportunity, in any number of
+    rows per pair and date (a stored loss table repeats a pair per country and
+    line-name copy); they reduce to one row per pair first. A location owned by two
+    accounts counts for both; losses at locations without an owner fall in the
+    NULL account. Dates without losses for an account have no row.
+    """
+    per_pair = losses.groupBy("as_of", *PAIR).agg(F.max("opportunity").alias("opportunity"))
+    owners = locations.select("location_id", "account_id").distinct()
+    return (
+        per_pair.join(owners, "location_id", "left")
+        .groupBy("account_id", "as_of")
+        .agg(
+            F.count(F.lit(1)).alias("n_losses"),
+            F.count_distinct("location_id").alias("n_locations"),
+            F.coalesce(F.sum("opportunity"), F.lit(0)).cast("decimal(23,2)").alias("total_opportunity"),
+        )
+    )

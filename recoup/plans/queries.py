@@ -12,8 +12,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recoup.config import DEFAULT_AS_OF, DEFAULT_BRAND_PATTERN, WinbackConfig
-from recoup.operators import catalog, losses, quality, reports, sales
+from recoup.config import DEFAULT_AS_OF, DEFAULT_BRAND_PATTERN, WinbackConfig, month_ends
+from recoup.operators import catalog, losses, pricing, quality, reports, sales
 from recoup.operators.leads import lead_order
 from recoup.plans.analysis import PAIR, Analysis
 from recoup.sources.tables import Sources
@@ -153,6 +153,27 @@ def loss_changes_between_dates(
     return reports.loss_changes(one, two)
 
 
+def account_loss_trend(
+    spark, data_dir, first_month: str = "2025-07", last_month: str = "2025-12"
+) -> DataFrame:
+    """Per account, its loss pairs and their opportunity at each month end of a range.
+
+    The pairs are those of the loss table at each month end (both keys present,
+    units in the lookback), each month computed from the whole tables.
+    """
+    s = Sources(spark, data_dir)
+    monthly = []
+    for d in month_ends(first_month, last_month):
+        found = Analysis(s, WinbackConfig(as_of=d)).losses.where(
+            F.col("location_id").isNotNull() & F.col("pack_id").isNotNull() & (F.col("qty_15m") != 0)
+        )
+        monthly.append(found.select(F.lit(d).alias("as_of"), *PAIR, "opportunity"))
+    losses_by_date = monthly[0]
+    for part in monthly[1:]:
+        losses_by_date = losses_by_date.unionByName(part)
+    return reports.account_loss_trend(losses_by_date, s.locations)
+
+
 def pack_loss_summary(spark, data_dir, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     a = analysis(spark, data_dir, as_of=as_of)
     return reports.pack_loss_summary(a.activity, a.losses)
@@ -171,6 +192,11 @@ def price_realization(spark, data_dir, as_of: date = DEFAULT_AS_OF) -> DataFrame
     return analysis(spark, data_dir, as_of=as_of).price_realization()
 
 
+def country_price_dispersion(spark, data_dir, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    s = Sources(spark, data_dir)
+    return pricing.country_price_dispersion(s.transaction_lines, s.addresses, WinbackConfig(as_of=as_of))
+
+
 def price_realization_summary(spark, data_dir, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     return reports.price_realization_summary(analysis(spark, data_dir, as_of=as_of).price_realization())
 
@@ -245,6 +271,14 @@ def sku_lead_counts(spark, data_dir, pattern: str = DEFAULT_BRAND_PATTERN,
     return reports.sku_lead_counts(winback_leads(spark, data_dir, pattern, as_of))
 
 
+def lead_grade_migration(spark, data_dir, pattern: str = DEFAULT_BRAND_PATTERN,
+                         first: date = date(2025, 9, 30), second: date = DEFAULT_AS_OF) -> DataFrame:
+    s = Sources(spark, data_dir)
+    one = Analysis(s, WinbackConfig(as_of=first)).leads(pattern)
+    two = Analysis(s, WinbackConfig(as_of=second)).leads(pattern)
+    return reports.lead_grade_migration(one, two)
+
+
 def lead_fanout_audit(spark, data_dir, pattern: str = DEFAULT_BRAND_PATTERN,
                       as_of: date = DEFAULT_AS_OF) -> DataFrame:
     a = analysis(spark, data_dir, as_of=as_of)
