@@ -1,8 +1,11 @@
 """Approximate versions of counts and quintile cut-offs for very large inputs.
 
-``approx_count_distinct`` (HyperLogLog++) and ``percentile_approx`` (Greenwald-
-Khanna) both aggregate map-side in fixed memory per group, so they need no
-exchange of the distinct values themselves.
+Distinct counts use theta sketches (``theta_sketch_agg``): a sketch keeps every
+distinct hash until it holds 2^lg entries, so counts below that are exact, and
+beyond it the estimate's relative standard error is about 2^(-lg/2) while the
+memory per group stays bounded. Sketches aggregate map-side and merge, so the
+distinct values themselves are never exchanged. Quintile cut-offs use
+``percentile_approx`` (Greenwald-Khanna), also fixed memory per group.
 """
 
 from __future__ import annotations
@@ -10,17 +13,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation asked of HyperLogLog++; 5% bounds hold with room to spare.
-COUNT_RSD = 0.01
+# Sketch sizes (log2 of entries): exact up to 65,536 distinct values for the
+# one-row lead counts, up to 16,384 orders per pair (0.8% error beyond).
+LEAD_COUNT_LG = 16
+PAIR_ORDER_LG = 14
 # percentile_approx accuracy: rank error at most 1 / accuracy of the rows.
 QUANTILE_ACCURACY = 10000
 
 
+def _distinct(col: str, lg: int):
+    return F.theta_sketch_estimate(F.theta_sketch_agg(col, lg)).cast("double")
+
+
 def approx_lead_counts(leads: DataFrame) -> DataFrame:
     return leads.agg(
-        F.approx_count_distinct("account_id", COUNT_RSD).cast("double").alias("n_accounts"),
-        F.approx_count_distinct("location_id", COUNT_RSD).cast("double").alias("n_locations"),
-        F.approx_count_distinct("sku", COUNT_RSD).cast("double").alias("n_skus"),
+        _distinct("account_id", LEAD_COUNT_LG).alias("n_accounts"),
+        _distinct("location_id", LEAD_COUNT_LG).alias("n_locations"),
+        _distinct("sku", LEAD_COUNT_LG).alias("n_skus"),
     )
 
 
@@ -43,8 +52,6 @@ def approx_quintile_cutoffs(location_sales: DataFrame, k: int = 5) -> DataFrame:
 def approx_pair_order_counts(lines: DataFrame, window_start, as_of) -> DataFrame:
     """Estimated distinct orders per pair over [window_start, as_of], one row per pair."""
     inside = F.col("ship_date").between(F.lit(window_start), F.lit(as_of))
-    return lines.groupBy("location_id", "pack_id").agg(
-        F.approx_count_distinct(F.when(inside, F.col("order_id")), COUNT_RSD)
-        .cast("double")
-        .alias("orders_15m")
-    )
+    return lines.withColumn("_order", F.when(inside, F.col("order_id"))).groupBy(
+        "location_id", "pack_id"
+    ).agg(_distinct("_order", PAIR_ORDER_LG).alias("orders_15m"))
