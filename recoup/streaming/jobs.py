@@ -116,10 +116,13 @@ def stream_pair_trailing_metrics(
 ) -> DataFrame:
     """Running trailing metrics per pair.
 
-    Streaming aggregation has no distinct counts, so the stateful aggregate is
-    kept per (pair, order): window sums, window flags and date range. Each
-    micro-batch upserts the changed (pair, order) rows, then recomputes only the
-    pairs it touched from that table and upserts them into the pair sink.
+    Distinct order counts need the per-(pair, order) rows, and a streaming
+    aggregation over them would keep one state entry per order ever seen. The
+    query is stateless instead: each micro-batch sums its own lines per
+    (pair, order), combines them with the stored rows of the orders it touched
+    (sums add, dates take min and max, window flags OR), upserts those orders,
+    then recomputes only the touched pairs and upserts them into the pair sink.
+    A replayed batch finds its commits and is skipped, so nothing is added twice.
     """
     cfg = WinbackConfig(as_of=as_of)
     folder = _folder(spark, output_dir, f"pair_metrics-{as_of}", data_dir)
@@ -136,14 +139,21 @@ def stream_pair_trailing_metrics(
     aggs = [F.min("ship_date").alias("first_sale"), F.max("ship_date").alias("last_sale")]
     for w, cond in windows.items():
         aggs += [
-            F.sum(F.when(cond, F.col("net_sales")).otherwise(zero_money)).alias(f"rev_{w}"),
+            F.sum(F.when(cond, F.col("net_sales")).otherwise(zero_money)).cast("decimal(23,2)").alias(f"rev_{w}"),
             F.sum(F.when(cond, F.col("quantity").cast("bigint")).otherwise(zero_qty)).alias(f"qty_{w}"),
             F.max(cond).alias(f"in_{w}"),
         ]
-    per_order = lines.groupBy(*PAIR, "order_id").agg(*aggs)
+    order_keys = PAIR + ["order_id"]
 
     def roll_up(batch: DataFrame, batch_id: int) -> None:
-        upsert(store, "pair_orders", batch, PAIR + ["order_id"], batch_id)
+        fresh = batch.groupBy(*order_keys).agg(*aggs)
+        stored = store.read("pair_orders")
+        if stored is not None:
+            cond = [stored[k].eqNullSafe(fresh[k]) for k in order_keys]
+            fresh = _combine_orders(
+                stored.join(fresh.select(*order_keys), cond, "left_semi").unionByName(fresh)
+            )
+        upsert(store, "pair_orders", fresh, order_keys, batch_id)
         orders = store.read("pair_orders")
         touched = batch.select(*PAIR).distinct()
         cond = [orders[k].eqNullSafe(touched[k]) for k in PAIR]
@@ -151,14 +161,24 @@ def stream_pair_trailing_metrics(
         upsert(store, "pair_metrics", rows, PAIR, batch_id)
 
     _run(
-        per_order.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{folder}/_checkpoint")
-        .foreachBatch(roll_up),
+        lines.writeStream.option("checkpointLocation", f"{folder}/_checkpoint").foreachBatch(roll_up),
         once,
     )
     return store.read("pair_metrics").select(*sales.TRAILING_COLUMNS)
 
 
+def _combine_orders(parts: DataFrame) -> DataFrame:
+    """Merge partial (pair, order) rows: sums add, dates take min and max, flags OR."""
+    aggs = [F.min("first_sale").alias("first_sale"), F.max("last_sale").alias("last_sale")]
+    for w in ("15m", "3m", "1m"):
+        aggs += [
+            F.sum(f"rev_{w}").cast("decimal(23,2)").alias(f"rev_{w}"),
+            F.sum(f"qty_{w}").cast("bigint").alias(f"qty_{w}"),
+            F.max(f"in_{w}").alias(f"in_{w}"),
+        ]
+    return parts.groupBy(*PAIR, "order_id").agg(*aggs)
+
+
 def _pair_rows(orders: DataFrame) -> DataFrame:
     has_order = F.col("order_id").isNotNull()
     aggs = [F.min("first_sale").alias("first_sale"), F.max("last_sale").alias("last_sale")]

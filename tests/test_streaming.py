@@ -37,3 +37,21 @@ def test_streams_equal_batch_results_across_restarts(spark, data_root, out_dir):
     assert spark_rows(streams.stream_location_sales(spark, folder, output_dir=out_dir, files_per_batch=1)) == want_loc
     want_pair = spark_rows(queries.trailing_metrics(spark, f"{data_root}/sf0.001"))
     assert spark_rows(streams.stream_pair_trailing_metrics(spark, folder, output_dir=out_dir, files_per_batch=1)) == want_pair
+
+
+def test_pair_metrics_combine_orders_split_across_files(spark, data_root, out_dir):
+    """Lines of one order land in different load files, and a file arrives between two runs."""
+    src = f"{data_root}/sf0.001"
+    folder = tempfile.mkdtemp(prefix="recoup-stream-split-")
+    for name in ("deliveries", "sku_packs"):
+        shutil.copy(f"{src}/{name}.parquet", f"{folder}/{name}.parquet")
+    table = pq.read_table(f"{src}/transaction_lines.parquet")
+    # Round-robin by row position, so most multi-line orders are spread over all files.
+    files = [table.take(list(range(i, table.num_rows, 3))) for i in range(3)]
+    for i in range(2):
+        pq.write_table(files[i], f"{folder}/transaction_lines_{i}.parquet")
+    streams.stream_pair_trailing_metrics(spark, folder, output_dir=out_dir, files_per_batch=1)
+    pq.write_table(files[2], f"{folder}/transaction_lines_2.parquet")
+    got = streams.stream_pair_trailing_metrics(spark, folder, output_dir=out_dir, files_per_batch=1)
+    want = spark_rows(queries.trailing_metrics(spark, src))
+    assert spark_rows(got) == want
