@@ -89,6 +89,34 @@ class TableStore:
         )
         return path
 
+    def write_buckets(self, df: DataFrame, table: str, run: str, bucket_col: str, buckets: list[int]) -> str:
+        """Write new versions of several bucket parts in one job and commit them together.
+
+        ``df`` holds the full new rows of exactly the listed buckets (``bucket_col``
+        is dropped from the stored rows). One commit file names every bucket, so
+        the new versions become visible together or not at all.
+        """
+        path = f"{self.root}/{table}/run={run}/attempt={uuid.uuid4().hex}"
+        df.write.mode("errorifexists").partitionBy(bucket_col).parquet(path)
+        now, seq = datetime.now(timezone.utc).isoformat(), time.time_ns()
+        records = [
+            (table, bucket_part(b), run, f"{path}/{bucket_col}={b}", now, seq, "{}")
+            for b in buckets
+        ]
+        (
+            self.spark.createDataFrame(records, _COMMIT_SCHEMA)
+            .coalesce(1)
+            .write.mode("errorifexists")
+            .json(f"{self.root}/_commits/{table}/{seq}-{uuid.uuid4().hex}")
+        )
+        return path
+
+    def read_parts(self, table: str, parts: list[str]) -> DataFrame | None:
+        """The current version of some parts of a table, or None if none was written."""
+        latest = self.parts(table)
+        paths = [latest[p]["path"] for p in sorted(parts) if p in latest]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def read(self, table: str, part: str | None = None) -> DataFrame | None:
         """The current version of a table (every part's latest), or None if never written."""
         if part is not None:
@@ -111,6 +139,11 @@ class TableStore:
         return self.spark.read.parquet(done["path"])
 
 
+def bucket_part(bucket: int) -> str:
+    """Part name of one hash bucket of a keyed table."""
+    return f"bucket={bucket:05d}"
+
+
 def stamp_params(**params) -> dict:
     return {k: (v.isoformat() if hasattr(v, "isoformat") else v) for k, v in params.items()}
 

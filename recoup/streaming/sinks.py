@@ -1,27 +1,44 @@
 """An exactly-once keyed sink for ``foreachBatch``: upsert changed keys into a versioned table.
 
-Each micro-batch carries the full current values of the keys it changed
-(update output mode). The new table version is the previous one without those
-keys plus the batch rows, committed under the batch id; a batch replayed after a
-failure finds its commit and is skipped, so restarts neither lose nor repeat rows.
+Each micro-batch carries the full current values of the keys it changed. Rows are
+spread over hash buckets of their key, each bucket a part of the stored table, so
+a micro-batch rewrites only the buckets it touches rather than the whole table:
+the new version of a bucket is its previous rows without the batch's keys plus
+the batch rows. All touched buckets are written in one job and committed under
+the batch id together; a batch replayed after a failure finds its commit and is
+skipped, so restarts neither lose nor repeat rows.
+
+``recoup.upsert.buckets`` sets the bucket count (default 32); use more for large
+tables that each micro-batch changes sparsely. Keep it fixed for a table's life.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from recoup.plans.store import TableStore, bucket_part
 
-from recoup.plans.store import TableStore
+DEFAULT_BUCKETS = 32
+_BUCKET = "upsert_bucket"
 
 
 def upsert(store: TableStore, table: str, batch: DataFrame, keys: list[str], batch_id: int) -> None:
     run = f"batch-{batch_id:012d}"
     if store.committed(table, run=run) is not None:
         return
-    previous = store.read(table)
+    n = int(store.spark.conf.get("recoup.upsert.buckets", str(DEFAULT_BUCKETS)))
+    keyed = batch.withColumn(_BUCKET, F.pmod(F.xxhash64(*keys), F.lit(n)).cast("int"))
+    touched = sorted(r[0] for r in keyed.select(_BUCKET).distinct().collect())
+    if not touched:
+        return
+    previous = store.read_parts(table, [bucket_part(b) for b in touched])
     if previous is None:
-        merged = batch
+        merged = keyed
     else:
         cond = [previous[k].eqNullSafe(batch[k]) for k in keys]
-        kept = previous.join(batch.select(*keys), cond, "left_anti")
-        merged = kept.unionByName(batch.select(*previous.columns))
-    store.write(merged, table, run)
+        kept = previous.join(batch.select(*keys), cond, "left_anti").withColumn(
+            _BUCKET, F.pmod(F.xxhash64(*keys), F.lit(n)).cast("int")
+        )
+        merged = kept.unionByName(keyed.select(*previous.columns, _BUCKET))
+    store.write_buckets(merged, table, run, _BUCKET, touched)

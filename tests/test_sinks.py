@@ -1,0 +1,43 @@
+"""The keyed upsert sink: last value per key wins, replays are skipped, untouched buckets stay."""
+
+from recoup.plans.store import TableStore
+from recoup.streaming.sinks import upsert
+
+SCHEMA = "k string, j int, v long"
+
+
+def _rows(store):
+    return sorted((tuple(r) for r in store.read("t").collect()), key=str)
+
+
+def test_upsert_applies_batches_in_order_and_skips_replays(spark, out_dir):
+    store = TableStore(spark, out_dir)
+    keys = ["k", "j"]
+    upsert(store, "t", spark.createDataFrame([("a", 1, 1), ("b", 1, 2), (None, 1, 3), (None, None, 4)], SCHEMA), keys, 0)
+    upsert(store, "t", spark.createDataFrame([("a", 1, 10), (None, 1, 30), ("c", 2, 5)], SCHEMA), keys, 1)
+    want = [("a", 1, 10), ("b", 1, 2), ("c", 2, 5), (None, 1, 30), (None, None, 4)]
+    assert _rows(store) == sorted(want, key=str)
+    # Replaying batch 1 with other values changes nothing: its commit is found.
+    upsert(store, "t", spark.createDataFrame([("a", 1, 99)], SCHEMA), keys, 1)
+    assert _rows(store) == sorted(want, key=str)
+    # An empty batch leaves the table as it is.
+    upsert(store, "t", spark.createDataFrame([], SCHEMA), keys, 2)
+    assert _rows(store) == sorted(want, key=str)
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, out_dir):
+    store = TableStore(spark, out_dir)
+    spark.conf.set("recoup.upsert.buckets", "8")
+    try:
+        first = spark.createDataFrame([(f"k{i}", i, i) for i in range(200)], SCHEMA)
+        upsert(store, "t", first, ["k", "j"], 0)
+        before = {p: r["path"] for p, r in store.parts("t").items()}
+        assert len(before) == 8
+        upsert(store, "t", spark.createDataFrame([("k7", 7, 700)], SCHEMA), ["k", "j"], 1)
+        after = {p: r["path"] for p, r in store.parts("t").items()}
+        changed = [p for p in after if after[p] != before[p]]
+        assert len(changed) == 1
+        got = dict(((k, j), v) for k, j, v in _rows(store))
+        assert len(got) == 200 and got[("k7", 7)] == 700 and got[("k8", 8)] == 8
+    finally:
+        spark.conf.unset("recoup.upsert.buckets")
