@@ -240,3 +240,57 @@ def account_loss_trend(losses: DataFrame, locations: DataFrame) -> DataFrame:
             F.coalesce(F.sum("opportunity"), F.lit(0)).cast("decimal(23,2)").alias("total_opportunity"),
         )
     )
+
+
+BACKTEST_COLUMNS = [
+    "grade", "n_pairs", "n_recovered", "n_still_lost", "n_lapsed", "recovery_rate",
+    "opportunity_d1", "recovered_rev_3m",
+]
+
+
+def grade_backtest(leads_d1: DataFrame, losses_d2: DataFrame, trailing_d2: DataFrame) -> DataFrame:
+    """Per grade of an earlier lead list: what became of its pairs by a later date.
+
+    Each (location, pack) of ``leads_d1`` takes its best grade and largest
+    opportunity there. At the later date a pair is 'still_lost' when it is in
+    ``losses_d2``; otherwise 'recovered' when it has revenue in the 3 months up to
+    that date (``trailing_d2.rev_3m`` > 0), else 'lapsed'. Pairs match with NULL
+    equal to NULL. ``recovered_rev_3m`` sums the recovered pairs' 3-month revenue,
+    0 when none; ``recovery_rate`` is n_recovered / n_pairs. A grade whose pairs
+    recover more often than the next grade's ranks leads usefully.
+    """
+    pairs = leads_d1.groupBy("location_id", "pack_id").agg(
+        F.min("grade").alias("grade"), F.max("opportunity").alias("opportunity_d1")
+    )
+    lost = losses_d2.select(
+        F.col("location_id").alias("_l_loc"), F.col("pack_id").alias("_l_pack")
+    ).distinct().withColumn("_lost", F.lit(True))
+    recent = trailing_d2.select(
+        F.col("location_id").alias("_t_loc"), F.col("pack_id").alias("_t_pack"), "rev_3m"
+    )
+    joined = (
+        pairs.join(lost, pairs["location_id"].eqNullSafe(lost["_l_loc"])
+                   & pairs["pack_id"].eqNullSafe(lost["_l_pack"]), "left")
+        .join(recent, pairs["location_id"].eqNullSafe(recent["_t_loc"])
+              & pairs["pack_id"].eqNullSafe(recent["_t_pack"]), "left")
+    )
+    is_lost = F.coalesce(F.col("_lost"), F.lit(False))
+    recovered = ~is_lost & F.coalesce(F.col("rev_3m") > 0, F.lit(False))
+    zero = F.lit(0).cast("decimal(23,2)")
+    return (
+        joined.groupBy("grade")
+        .agg(
+            F.count(F.lit(1)).alias("n_pairs"),
+            F.count(F.when(recovered, 1)).alias("n_recovered"),
+            F.count(F.when(is_lost, 1)).alias("n_still_lost"),
+            F.count(F.when(~is_lost & ~recovered, 1)).alias("n_lapsed"),
+            F.sum(F.col("opportunity_d1")).alias("opportunity_d1"),
+            F.sum(F.when(recovered, F.col("rev_3m"))).alias("recovered_rev_3m"),
+        )
+        .select(
+            "grade", "n_pairs", "n_recovered", "n_still_lost", "n_lapsed",
+            (F.col("n_recovered") / F.col("n_pairs")).cast("double").alias("recovery_rate"),
+            F.coalesce(F.col("opportunity_d1"), zero).cast("decimal(23,2)").alias("opportunity_d1"),
+            F.coalesce(F.col("recovered_rev_3m"), zero).cast("decimal(23,2)").alias("recovered_rev_3m"),
+        )
+    )

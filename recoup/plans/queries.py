@@ -279,6 +279,15 @@ def lead_grade_migration(spark, data_dir, pattern: str = DEFAULT_BRAND_PATTERN,
     return reports.lead_grade_migration(one, two)
 
 
+def grade_backtest(spark, data_dir, pattern: str = DEFAULT_BRAND_PATTERN,
+                   first: date = date(2025, 9, 30), second: date = DEFAULT_AS_OF) -> DataFrame:
+    """Leads graded at ``first`` against their pairs' state at ``second``, per grade."""
+    s = Sources(spark, data_dir)
+    earlier = Analysis(s, WinbackConfig(as_of=first)).leads(pattern)
+    later = Analysis(s, WinbackConfig(as_of=second))
+    return reports.grade_backtest(earlier, later.losses, later.trailing)
+
+
 def lead_fanout_audit(spark, data_dir, pattern: str = DEFAULT_BRAND_PATTERN,
                       as_of: date = DEFAULT_AS_OF) -> DataFrame:
     a = analysis(spark, data_dir, as_of=as_of)
