@@ -37,3 +37,13 @@ def test_auto_ranking_switches_at_the_row_bound(spark):
         assert choose_strategy(df) == "distributed"
     finally:
         spark.conf.unset("recoup.ntile.singleTaskRows")
+
+
+def test_sketch_counts_combine_map_side(spark, data_root):
+    from recoup.plans import queries
+
+    plan = _plan(queries.approx_pair_order_counts(spark, f"{data_root}/sf0.001"))
+    # Exact distinct counts plan an Expand or a second aggregation keyed by the value;
+    # sketches aggregate partially before the exchange and merge after it.
+    assert "Expand" not in plan
+    assert "theta_sketch_agg" in plan and "partial" in plan.lower()
