@@ -25,7 +25,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -170,10 +170,13 @@ class WordwiseTokenizer:
         if len(self.known) > self.keep:
             self._clear()
         parts = [self._parts(t) if t else [] for t in texts]
-        if new := set(chain.from_iterable(parts)).difference(self.known):
-            self._learn(new)
         counts = np.fromiter(map(len, parts), np.int64, len(parts))
-        word = np.fromiter(map(self.known.__getitem__, chain.from_iterable(parts)), np.int64, int(counts.sum()))
+        names = list(chain.from_iterable(parts))
+        word = np.fromiter(map(self.known.get, names, repeat(-1)), np.int64, len(names))
+        if len(missing := np.flatnonzero(word < 0)):
+            new = [names[i] for i in missing]
+            self._learn(set(new))
+            word[missing] = [self.known[x] for x in new]
         sizes = self.ends[word + 1] - self.ends[word]
         total = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.arange(total[-1]) + np.repeat(self.ends[word] - total[:-1], sizes)]
