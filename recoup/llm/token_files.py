@@ -32,7 +32,6 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from recoup.llm import text as tx
 
@@ -42,10 +41,10 @@ _LOW = np.uint64(1 << 31)
 _WORD = np.uint64(32)
 
 BLOCK_TYPE = (
-    "shard int, block int, doc_ids binary, lengths binary, n_tokens bigint, lanes int, checkpoint binary, "
+    "shard int, block int, first_token bigint, doc_ids binary, lengths binary, n_tokens bigint, lanes int, checkpoint binary, "
     "payload binary, crc bigint"
 )
-DOC_TYPE = "doc_id bigint, shard int, block int, at bigint, n_tokens bigint, ids binary"
+DOC_TYPE = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
 
 def frequency_table(counts: np.ndarray) -> np.ndarray:
@@ -59,6 +58,12 @@ def frequency_table(counts: np.ndarray) -> np.ndarray:
     return scaled.astype(np.uint32)
 
 
+_KINDS = {"int": pa.int32(), "bigint": pa.int64(), "binary": pa.binary()}
+_BLOCK = pa.schema([(name, _KINDS[kind]) for name, kind in (part.split() for part in BLOCK_TYPE.split(", "))])
+#: Stands for a null document id in a block.
+NO_ID = np.iinfo(np.int64).min
+
+
 @dataclass
 class Coder:
     """Codes and decodes runs of ids with one frequency table."""
@@ -254,43 +259,63 @@ def write_token_files(
     table = spark.createDataFrame([(frequencies.astype("<u4").tobytes(),)], "frequencies binary")
     table.coalesce(1).write.parquet(f"{path}/frequencies")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
+    tokens, starts = _in_shards(tokens, block_tokens * 8)
 
-        coder, shard, block = Coder(frequencies), TaskContext.get().partitionId(), 0
-        names, rows, size = [], [], 0
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = Coder(frequencies)
+        shard, block, first, size = -1, 0, 0, 0
+        names: list[int | None] = []
+        rows: list[np.ndarray] = []
 
         def done() -> pa.RecordBatch:
             ids = np.concatenate(rows)
             own = int(np.clip(len(ids) // 64, 1, lanes))  # few lanes for few ids: each costs eight bytes
             states, stream = coder.encode(ids, own)
-            lengths = np.array([len(x) for x in rows], "<i8")
-            known = np.array([name is not None for name in names])
-            ids_of = np.ma.masked_array([name or 0 for name in names], ~known).filled(np.iinfo(np.int64).min)
-            values = [shard, block, ids_of.astype("<i8").tobytes(), lengths.tobytes(), len(ids), own, states.astype("<u8").tobytes(), stream.astype("<u4").tobytes(), zlib.crc32(ids.astype("<u4").tobytes())]
-            kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.int64()]
-            columns = [part.split()[0] for part in BLOCK_TYPE.split(", ")]
-            return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds, strict=True)], columns)
+            values = {
+                "shard": shard, "block": block, "first_token": first,
+                "doc_ids": np.array([NO_ID if x is None else x for x in names], "<i8").tobytes(),
+                "lengths": np.array([len(x) for x in rows], "<i8").tobytes(),
+                "n_tokens": len(ids), "lanes": own, "checkpoint": states.astype("<u8").tobytes(),
+                "payload": stream.astype("<u4").tobytes(), "crc": zlib.crc32(ids.astype("<u4").tobytes()),
+            }
+            return pa.RecordBatch.from_pylist([values], _BLOCK)
 
         for batch in batches:
-            for name, data in zip(batch.column(0), batch.column(1), strict=True):
+            for to, name, data in zip(*batch.columns, strict=True):
                 ids = unpack(data.as_py())
-                if rows and size + len(ids) > block_tokens:
+                if rows and (size + len(ids) > block_tokens or to.as_py() != shard):
                     yield done()
-                    block, names, rows, size = block + 1, [], [], 0
+                    block, first, names, rows, size = block + 1, first + size, [], [], 0
+                if to.as_py() != shard:
+                    shard, block = to.as_py(), 0
+                    first = starts[shard]
                 names.append(name.as_py())
                 rows.append(ids)
                 size += len(ids)
         if rows:
             yield done()
 
-    parts = max(1, -(-int(frequency_total(tokens)) // (block_tokens * 8)))
-    ordered = tokens.select("doc_id", "ids").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
+    ordered = tokens.select("shard", "doc_id", "ids").repartition(len(starts), "shard").sortWithinPartitions("shard", "doc_id")
     ordered.mapInArrow(run, BLOCK_TYPE).write.option("compression", "uncompressed").parquet(f"{path}/blocks")
 
 
-def frequency_total(tokens: DataFrame) -> int:
-    return tokens.agg(F.sum("n_tokens")).first()[0] or 0
+def _in_shards(tokens: DataFrame, shard_tokens: int) -> tuple[DataFrame, list[int]]:
+    """Add ``shard``, a range of ids with about ``shard_tokens`` tokens, and return the ids before each shard."""
+    total = tokens.agg(F.sum("n_tokens")).first()[0] or 0
+    parts = max(1, -(-total // shard_tokens))
+    cuts = [k / parts for k in range(1, parts)]
+    found = tokens.agg(F.percentile_approx("doc_id", cuts, 100 * parts)).first()[0] if cuts else None
+    bounds = np.unique(np.array(found or [], np.int64))
+
+    @F.arrow_udf("int")
+    def shard(ids: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(bounds, ids.fill_null(NO_ID).to_numpy(zero_copy_only=False)), pa.int32())
+
+    tokens = tokens.withColumn("shard", shard("doc_id"))
+    sizes = np.zeros(len(bounds) + 1, np.int64)
+    for row in tokens.groupBy("shard").agg(F.sum("n_tokens").alias("n")).collect():
+        sizes[row["shard"]] = row["n"]
+    return tokens, [int(x) for x in np.cumsum(sizes) - sizes]
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -304,34 +329,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = Coder(frequencies)
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids = coder.decode(row["n_tokens"], np.frombuffer(row["checkpoint"], "<u8"), np.frombuffer(row["payload"], "<u4"))
-                if zlib.crc32(ids.astype("<u4").tobytes()) != row["crc"]:
-                    raise ValueError(f"block {row['block']} of shard {row['shard']} is damaged")
-                lengths, names = np.frombuffer(row["lengths"], "<i8"), np.frombuffer(row["doc_ids"], "<i8")
-                at = np.cumsum(lengths) - lengths
-                parts = [x.astype("<u4").tobytes() for x in np.split(ids, at[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(names, mask=names == np.iinfo(np.int64).min),
-                        pa.array(np.full(len(at), row["shard"]), pa.int32()), pa.array(np.full(len(at), row["block"]), pa.int32()),
-                        pa.array(at), pa.array(lengths), pa.array(parts, pa.binary()),
-                    ],
-                    [part.split()[0] for part in DOC_TYPE.split(", ")],
-                )
-
-    blocks = spark.read.parquet(f"{path}/blocks")
-    before = block_starts(blocks)
-    found = blocks.mapInArrow(run, DOC_TYPE).join(before, ["shard", "block"])
-    return found.select("doc_id", (F.col("first_token") + F.col("at")).alias("start"), "n_tokens", "ids")
-
-
-def block_starts(blocks: DataFrame) -> DataFrame:
-    """The number of ids before each block, from sums by shard and then within the shard."""
-    shards = blocks.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
-    whole = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    shards = shards.select("shard", F.coalesce(F.sum("n").over(whole), F.lit(0)).alias("before"))
-    own = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = blocks.select("shard", "block", F.coalesce(F.sum("n_tokens").over(own), F.lit(0)).alias("own"))
-    return starts.join(shards, "shard").select("shard", "block", (F.col("before") + F.col("own")).alias("first_token"))
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            ids = coder.decode(row["n_tokens"], np.frombuffer(row["checkpoint"], "<u8"), np.frombuffer(row["payload"], "<u4"))
+            if zlib.crc32(ids.astype("<u4").tobytes()) != row["crc"]:
+                raise ValueError(f"block {row['block']} of shard {row['shard']} is damaged")
+            lengths, names = np.frombuffer(row["lengths"], "<i8"), np.frombuffer(row["doc_ids"], "<i8")
+            at = np.cumsum(lengths) - lengths
+            parts = [x.astype("<u4").tobytes() for x in np.split(ids, at[1:])]
+            arrays = [pa.array(names, mask=names == NO_ID), pa.array(at + row["first_token"]), pa.array(lengths), pa.array(parts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "start", "n_tokens", "ids"])
+
+    return spark.read.parquet(f"{path}/blocks").mapInArrow(run, DOC_TYPE)
