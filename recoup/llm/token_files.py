@@ -127,7 +127,7 @@ class WordwiseTokenizer:
     _CUT = re.compile(r"(?<=\S)(?= )")
     _SPACE = re.compile(r"\s")
 
-    def __init__(self, tokenizer_json: str, keep: int = 800_000):
+    def __init__(self, tokenizer_json: str, keep: int = 1_200_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -243,7 +243,7 @@ def token_counts(tokens: DataFrame) -> np.ndarray:
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer_json: str, end_id: int, block_tokens: int = 1 << 19, lanes: int = 1024
+    docs: DataFrame, path: str, tokenizer_json: str, end_id: int, block_tokens: int = 1 << 21, lanes: int = 4096
 ) -> None:
     """Tokenise all documents and write them below ``path``, which must not exist.
 
@@ -259,7 +259,7 @@ def write_token_files(
     table = spark.createDataFrame([(frequencies.astype("<u4").tobytes(),)], "frequencies binary")
     table.coalesce(1).write.parquet(f"{path}/frequencies")
 
-    tokens, starts = _in_shards(tokens, block_tokens * 8)
+    tokens, starts = _in_shards(tokens, block_tokens * 2)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = Coder(frequencies)
