@@ -21,15 +21,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from recoup.functions.numeric import int_div
 from recoup.session import ensure_checkpoint_dir
 
-# Inputs up to this many rows are ranked by Spark's window function in one task;
-# larger ones by the distributed method. Override with ``recoup.ntile.singleTaskRows``.
-SINGLE_TASK_ROWS = 2_000_000
-
 _ROW_ID = "__ntile_row_id"
 _PART = "__ntile_part"
 _POS = "__ntile_pos"
@@ -47,40 +42,18 @@ def bucket_of(pos: Column, size: Column, k: int) -> Column:
     ).cast("int")
 
 
-def choose_strategy(df: DataFrame, strategy: str = "auto") -> str:
-    """Resolve ``"auto"``: one task for a bounded input, the distributed method beyond the bound.
-
-    The row count is a job of its own, so callers pass inputs that are already
-    materialised (checkpointed); several rankings of one input share one count.
-    """
-    if strategy != "auto":
-        return strategy
-    limit = int(df.sparkSession.conf.get("recoup.ntile.singleTaskRows", str(SINGLE_TASK_ROWS)))
-    return "window" if df.count() <= limit else "distributed"
-
-
 def ntile(
     df: DataFrame,
     k: int,
     order_by: Sequence[Column],
     out: str,
     partition_by: Sequence[str] = (),
-    strategy: str = "auto",
 ) -> DataFrame:
     """Add column ``out`` holding ``ntile(k)`` over ``order_by`` within ``partition_by``.
 
     ``order_by`` must be a total order (ties broken by a unique key) for the answer
-    to be unique. NULL group keys form a group of their own. ``strategy="window"``
-    uses Spark's window function instead, for small inputs and for checking;
-    ``"auto"`` picks one by the input's row count (see ``choose_strategy``).
+    to be unique. NULL group keys form a group of their own.
     """
-    strategy = choose_strategy(df, strategy)
-    if strategy == "window":
-        w = Window.partitionBy(*partition_by).orderBy(*order_by)
-        return df.withColumn(out, F.ntile(k).over(w))
-    if strategy != "distributed":
-        raise ValueError(f"unknown ntile strategy {strategy!r}")
-
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     keys = [F.col(c).asc_nulls_first() for c in partition_by] + list(order_by)

@@ -36,11 +36,10 @@ def lead_candidates(stage: DataFrame, locations: DataFrame, brand_rows: DataFram
 def grade(
     candidates: DataFrame,
     partition_by: tuple[str, ...] = (),
-    strategy: str = "auto",
 ) -> DataFrame:
     """Sextile of score descending (ties by the lead columns), and its letter grade."""
     order = [F.col("score").desc_nulls_first()] + [F.col(c).asc_nulls_last() for c in GRADE_TIES]
-    ranked = ntile(candidates, len(GRADES), order, "rank", partition_by=list(partition_by), strategy=strategy)
+    ranked = ntile(candidates, len(GRADES), order, "rank", partition_by=list(partition_by))
     return ranked.withColumn("grade", grade_of(F.col("rank")))
 
 
@@ -48,7 +47,6 @@ def leads_from_candidates(
     candidates: DataFrame,
     dedupe_first: bool = False,
     keep: tuple[str, ...] = (),
-    strategy: str = "auto",
 ) -> DataFrame:
     """Grade candidates, project the lead columns and drop exact duplicate rows.
 
@@ -60,9 +58,9 @@ def leads_from_candidates(
     if dedupe_first:
         plain = [c for c in columns if c not in ("rank", "grade")]
         distinct = candidates.select(*plain, "score").distinct()
-        graded = grade(distinct, partition_by=keep, strategy=strategy)
+        graded = grade(distinct, partition_by=keep)
     else:
-        graded = grade(candidates, partition_by=keep, strategy=strategy)
+        graded = grade(candidates, partition_by=keep)
     return graded.select(*columns).distinct()
 
 

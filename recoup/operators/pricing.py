@@ -61,10 +61,12 @@ def price_realization(
     losses: DataFrame, anchors: DataFrame, countries: DataFrame, asp: DataFrame
 ) -> DataFrame:
     """One row per loss pair and country of its location (NULL country when it has none)."""
+    pair = [losses[c].eqNullSafe(F.col(f"anchor_{c}")) for c in ("location_id", "pack_id")]
+    keys = anchors.select(F.col("location_id").alias("anchor_location_id"), F.col("pack_id").alias("anchor_pack_id"), "sku")
     base = (
         losses.where(F.col("qty_15m") != 0)
-        .select("location_id", "pack_id", "rev_15m", "qty_15m")
-        .join(anchors.select("location_id", "pack_id", "sku"), ["location_id", "pack_id"])
+        .join(keys, pair)
+        .select(losses["location_id"], losses["pack_id"], losses["rev_15m"], losses["qty_15m"], "sku")
     )
     return (
         base.join(countries, "location_id", "left")

@@ -40,10 +40,9 @@ PAIR = ["location_id", "pack_id"]
 class Analysis:
     """Shared intermediates of one run (one set of inputs and parameters)."""
 
-    def __init__(self, sources: Sources, cfg: WinbackConfig | None = None, strategy: str = "auto"):
+    def __init__(self, sources: Sources, cfg: WinbackConfig | None = None):
         self.src = sources
         self.cfg = cfg or WinbackConfig()
-        self.strategy = strategy
 
     # sales populations -------------------------------------------------------------
     @cached_property
@@ -74,15 +73,15 @@ class Analysis:
     # ranks -------------------------------------------------------------------------
     @cached_property
     def location_ranks(self) -> DataFrame:
-        return ranking.location_quintiles(self.location_sales, self.cfg.rank_buckets, self.strategy)
+        return ranking.location_quintiles(self.location_sales, self.cfg.rank_buckets)
 
     @cached_property
     def pair_ranks(self) -> DataFrame:
-        return ranking.pair_quintiles(self.activity, self.cfg.rank_buckets, self.strategy)
+        return ranking.pair_quintiles(self.activity, self.cfg.rank_buckets)
 
     @cached_property
     def cadence_ranks(self) -> DataFrame:
-        return ranking.cadence_quintile(self.gaps, self.cfg.rank_buckets, self.strategy)
+        return ranking.cadence_quintile(self.gaps, self.cfg.rank_buckets)
 
     # pair measures -----------------------------------------------------------------
     @property
@@ -190,7 +189,7 @@ class Analysis:
         stage = self.stage_table if stage is None else stage
         cand = leads.lead_candidates(stage, self.src.locations, self.brand_rows(pattern))
         return leads.leads_from_candidates(
-            cand, dedupe_first=self.cfg.dedupe_before_grading, strategy=self.strategy
+            cand, dedupe_first=self.cfg.dedupe_before_grading
         )
 
     def leads_all_brands(self, stage: DataFrame | None = None) -> DataFrame:
@@ -203,5 +202,5 @@ class Analysis:
         )
         cand = leads.lead_candidates(stage, self.src.locations, brand_rows)
         return leads.leads_from_candidates(
-            cand, dedupe_first=self.cfg.dedupe_before_grading, keep=("brand",), strategy=self.strategy
+            cand, dedupe_first=self.cfg.dedupe_before_grading, keep=("brand",)
         )

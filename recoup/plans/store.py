@@ -77,17 +77,17 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        record = (
-            table, part, run, path, datetime.now(timezone.utc).isoformat(),
-            time.time_ns(), json.dumps(params or {}, sort_keys=True, default=str),
-        )
+        self._commit(table, part, run, path, json.dumps(params or {}, sort_keys=True, default=str))
+        return path
+
+    def _commit(self, table: str, part: str, run: str, path: str, params: str) -> None:
+        record = (table, part, run, path, datetime.now(timezone.utc).isoformat(), time.time_ns(), params)
         (
             self.spark.createDataFrame([record], _COMMIT_SCHEMA)
             .coalesce(1)
             .write.mode("errorifexists")
             .json(f"{self.root}/_commits/{table}/{record[5]}-{uuid.uuid4().hex}")
         )
-        return path
 
     def write_buckets(self, df: DataFrame, table: str, run: str, bucket_col: str, buckets: list[int]) -> str:
         """Write new versions of several bucket parts in one job and commit them together.
@@ -131,11 +131,13 @@ class TableStore:
     def write_once(
         self, df_fn, table: str, run: str, part: str = "", partition_by=None, params=None
     ) -> DataFrame:
-        """Reuse the commit of ``run`` if there is one, else build, write and commit."""
+        """Reuse the data of ``run`` if it was committed, else build and write it; either way it is current after."""
         done = self.committed(table, run=run, part=part)
         if done is None:
             self.write(df_fn(), table, run, part=part, partition_by=partition_by, params=params)
             done = self.committed(table, run=run, part=part)
+        elif self.committed(table, part=part)["run_id"] != run:
+            self._commit(table, part, run, done["path"], done["params"])
         return self.spark.read.parquet(done["path"])
 
 

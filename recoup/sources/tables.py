@@ -103,6 +103,10 @@ class Sources:
     folder: str | None = None
     frames: dict[str, DataFrame] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        #: Tables that were given as DataFrames rather than read from the folder.
+        self.given = set(self.frames)
+
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "Sources":
         return cls(spark=spark, frames=dict(frames))

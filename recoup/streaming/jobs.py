@@ -12,6 +12,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from recoup.config import DEFAULT_AS_OF, WinbackConfig
 from recoup.operators import sales
@@ -29,13 +30,11 @@ def _folder(spark: SparkSession, output_dir: str | None, job: str, data_dir: str
 
 
 def line_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """``transaction_lines`` files of a folder as an unbounded stream with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS["transaction_lines"]).option(
-        "pathGlobFilter", "transaction_lines*.parquet"
-    )
+    """``transaction_lines`` of a folder, single files or folders of files, as an unbounded stream."""
+    reader = spark.readStream.schema(SCHEMAS["transaction_lines"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/transaction_lines*.parquet")
 
 
 def _run(writer, once: bool):
@@ -47,27 +46,21 @@ def _run(writer, once: bool):
 
 
 def stream_transaction_ingest(
-    spark, data_dir, output_dir: str | None = None, dedupe_delay: str = "7 days", once: bool = True,
+    spark, data_dir, output_dir: str | None = None, once: bool = True,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Accept lines with delivery point, SKU and ship date; drop exact resends; quarantine the rest.
 
-    Copies of a row share (line_id, loaded_at) and arrive in load order, so the
-    de-duplication state is bounded by a watermark on the load time (read as a
-    UTC timestamp, since watermarks need one); how late a
-    line is relative to its ship date plays no part. Both outputs are file sinks,
-    which commit each micro-batch exactly once.
+    Copies of a row share (line_id, loaded_at). Accepted lines are stored by load day, and
+    a micro-batch is compared with the stored lines of the days it touches, so files may
+    arrive in any order and no state grows with the history. The quarantine is a file
+    sink. Both commit each micro-batch exactly once.
     """
     folder = _folder(spark, output_dir, "ingest", data_dir)
     lines = line_stream(spark, data_dir, files_per_batch)
     valid = F.col("delivery_id").isNotNull() & F.col("sku").isNotNull() & F.col("ship_date").isNotNull()
-    accepted = (
-        lines.where(valid)
-        .withColumn("_load_time", F.col("loaded_at").cast("timestamp"))
-        .withWatermark("_load_time", dedupe_delay)
-        .dropDuplicates(["line_id", "loaded_at", "_load_time"])
-        .drop("_load_time")
-    )
+    store, keys = TableStore(spark, folder), ["line_id", "loaded_at"]
+    load_day = F.datediff("loaded_at", F.lit("1970-01-01").cast("date"))
     rejected = lines.where(~valid).withColumn(
         "reason",
         F.concat_ws(",",
@@ -77,10 +70,15 @@ def stream_transaction_ingest(
     )
     _run(rejected.writeStream.format("parquet").option("checkpointLocation", f"{folder}/_checkpoint_quarantine")
          .option("path", f"{folder}/quarantine"), once)
-    _run(accepted.writeStream.format("parquet").option("checkpointLocation", f"{folder}/_checkpoint_accepted")
-         .option("path", f"{folder}/accepted"), once)
-    cols = [f.name for f in SCHEMAS["transaction_lines"].fields]
-    return spark.read.schema(SCHEMAS["transaction_lines"]).parquet(f"{folder}/accepted").select(*cols)
+    _run(lines.where(valid).writeStream.option("checkpointLocation", f"{folder}/_checkpoint_accepted")
+         .foreachBatch(lambda df, bid: upsert(store, "accepted", df.dropDuplicates(keys), keys, bid, load_day)), once)
+    return _stored(store, "accepted", SCHEMAS["transaction_lines"])
+
+
+def _stored(store: TableStore, table: str, schema: StructType) -> DataFrame:
+    """The sink's table, empty if no micro-batch has written a row."""
+    found = store.read(table)
+    return store.spark.createDataFrame([], schema) if found is None else found.select(*schema.names)
 
 
 def stream_location_sales(
@@ -107,7 +105,7 @@ def stream_location_sales(
         .foreachBatch(lambda df, bid: upsert(store, "location_sales", df, ["location_id"], bid)),
         once,
     )
-    return store.read("location_sales")
+    return _stored(store, "location_sales", agg.schema)
 
 
 def stream_pair_trailing_metrics(
@@ -155,6 +153,8 @@ def stream_pair_trailing_metrics(
             )
         upsert(store, "pair_orders", fresh, order_keys, batch_id)
         orders = store.read("pair_orders")
+        if orders is None:  # no line of the lookback has arrived yet
+            return
         touched = batch.select(*PAIR).distinct()
         cond = [orders[k].eqNullSafe(touched[k]) for k in PAIR]
         rows = _pair_rows(orders.join(touched, cond, "left_semi"))
@@ -164,7 +164,7 @@ def stream_pair_trailing_metrics(
         lines.writeStream.option("checkpointLocation", f"{folder}/_checkpoint").foreachBatch(roll_up),
         once,
     )
-    return store.read("pair_metrics").select(*sales.TRAILING_COLUMNS)
+    return _stored(store, "pair_metrics", _pair_rows(_combine_orders(lines.groupBy(*order_keys).agg(*aggs))).schema)
 
 
 def _combine_orders(parts: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ tables that each micro-batch changes sparsely. Keep it fixed for a table's life.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recoup.plans.store import TableStore, bucket_part
@@ -23,12 +23,14 @@ DEFAULT_BUCKETS = 32
 _BUCKET = "upsert_bucket"
 
 
-def upsert(store: TableStore, table: str, batch: DataFrame, keys: list[str], batch_id: int) -> None:
+def upsert(store: TableStore, table: str, batch: DataFrame, keys: list[str], batch_id: int, bucket: Column | None = None) -> None:
+    """Upsert ``batch``. ``bucket``, a whole number from the keys, replaces their hash as the part a row is in."""
     run = f"batch-{batch_id:012d}"
     if store.committed(table, run=run) is not None:
         return
     n = int(store.spark.conf.get("recoup.upsert.buckets", str(DEFAULT_BUCKETS)))
-    keyed = batch.withColumn(_BUCKET, F.pmod(F.xxhash64(*keys), F.lit(n)).cast("int"))
+    bucket = (F.pmod(F.xxhash64(*keys), F.lit(n)) if bucket is None else bucket).cast("int")
+    keyed = batch.withColumn(_BUCKET, bucket)
     touched = sorted(r[0] for r in keyed.select(_BUCKET).distinct().collect())
     if not touched:
         return
@@ -37,8 +39,6 @@ def upsert(store: TableStore, table: str, batch: DataFrame, keys: list[str], bat
         merged = keyed
     else:
         cond = [previous[k].eqNullSafe(batch[k]) for k in keys]
-        kept = previous.join(batch.select(*keys), cond, "left_anti").withColumn(
-            _BUCKET, F.pmod(F.xxhash64(*keys), F.lit(n)).cast("int")
-        )
+        kept = previous.join(batch.select(*keys), cond, "left_anti").withColumn(_BUCKET, bucket)
         merged = kept.unionByName(keyed.select(*previous.columns, _BUCKET))
     store.write_buckets(merged, table, run, _BUCKET, touched)

@@ -1,33 +1,11 @@
-"""Run a query in Spark and its reference SQL in DuckDB over the same Parquet tables."""
+"""Compare results as multisets of rows."""
 
 from __future__ import annotations
 
-import inspect
 import math
 from collections import Counter
 from decimal import Decimal
 
-import duckdb
-
-from recoup.plans import jobs, queries
-from recoup.sources.tables import SCHEMAS
-from recoup.streaming import jobs as streams
-
-
-def query_function(name: str):
-    for module in (queries, jobs, streams):
-        fn = getattr(module, name, None)
-        if callable(fn):
-            return fn
-    raise KeyError(name)
-
-
-def run_query(spark, name: str, data_dir: str, out_dir: str):
-    fn = query_function(name)
-    if "output_dir" in inspect.signature(fn).parameters:
-        return fn(spark, data_dir, output_dir=out_dir)
-    return fn(spark, data_dir)
-
 
 def _norm(v):
     if isinstance(v, float):
@@ -37,12 +15,5 @@ def _norm(v):
     return v
 
 
-def duck_rows(sql: str, data_dir: str) -> Counter:
-    con = duckdb.connect()
-    for t in SCHEMAS:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return Counter(tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall())
-
-
 def spark_rows(df) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in df.collect())

@@ -2,6 +2,7 @@ import random
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from recoup.functions.ntile import ntile
 
@@ -14,10 +15,10 @@ def test_distributed_ntile_equals_window(spark, n, k):
     df = spark.createDataFrame(rows, "id string, v int, g string").repartition(7)
     order = [F.col("v").asc_nulls_last(), F.col("id").asc_nulls_last()]
     got = ntile(df, k, order, "b").select("id", "b").collect()
-    want = ntile(df, k, order, "b", strategy="window").select("id", "b").collect()
+    want = df.select("id", F.ntile(k).over(Window.orderBy(*order))).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
     got = ntile(df, k, order, "b", partition_by=["g"]).select("id", "b").collect()
-    want = ntile(df, k, order, "b", partition_by=["g"], strategy="window").select("id", "b").collect()
+    want = df.select("id", F.ntile(k).over(Window.partitionBy("g").orderBy(*order))).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
 
 

@@ -1,7 +1,9 @@
 """Streaming jobs reach the batch answer, whatever the batching, and survive a restart."""
 
+import os
 import shutil
 import tempfile
+from datetime import date
 
 import pyarrow.parquet as pq
 
@@ -55,3 +57,25 @@ def test_pair_metrics_combine_orders_split_across_files(spark, data_root, out_di
     got = streams.stream_pair_trailing_metrics(spark, folder, output_dir=out_dir, files_per_batch=1)
     want = spark_rows(queries.trailing_metrics(spark, src))
     assert spark_rows(got) == want
+
+
+def test_folder_table_with_newest_lines_first(spark, data_root, out_dir):
+    """The table is a folder, as Spark writes it, and its load files arrive newest first."""
+    src = f"{data_root}/sf0.001"
+    folder = tempfile.mkdtemp(prefix="recoup-stream-folder-")
+    for name in ("deliveries", "sku_packs"):
+        shutil.copy(f"{src}/{name}.parquet", f"{folder}/{name}.parquet")
+    table = pq.read_table(f"{src}/transaction_lines.parquet").sort_by([("loaded_at", "descending")])
+    os.mkdir(f"{folder}/transaction_lines.parquet")
+    for i in range(3):
+        pq.write_table(table.slice(i * (table.num_rows // 3 + 1), table.num_rows // 3 + 1), f"{folder}/transaction_lines.parquet/part-{i}.parquet")
+    lines = Sources(spark, src).transaction_lines
+    want = spark_rows(lines.where("delivery_id IS NOT NULL AND sku IS NOT NULL AND ship_date IS NOT NULL").distinct())
+    assert spark_rows(streams.stream_transaction_ingest(spark, folder, output_dir=out_dir, files_per_batch=1)) == want
+
+
+def test_streams_without_lookback_lines_are_empty(spark, data_root, out_dir):
+    src = f"{data_root}/sf0.001"
+    late = date(2040, 1, 1)
+    assert streams.stream_location_sales(spark, src, late, output_dir=out_dir).count() == 0
+    assert streams.stream_pair_trailing_metrics(spark, src, late, output_dir=out_dir).count() == 0
