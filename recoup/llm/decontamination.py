@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from recoup.llm import text as tx
 from recoup.session import ensure_checkpoint_dir
@@ -123,7 +124,7 @@ def find_benchmark_text(
     ).where("text is not null")
     words = items.agg(F.sum(F.regexp_count("text", F.lit(r"[^ ]+")))).first()[0] or 0
     blocks = max(1, -(-words // block_words))
-    found = F.lit(None).cast(f"struct<{FOUND_TYPE.replace('n_words bigint', 'n_words: bigint').replace('spans array', 'spans: array').replace('items array', 'items: array')}>")
+    found = F.lit(None).cast(StructType.fromDDL(FOUND_TYPE))
     for k in range(blocks):
         block = [(r["name"], r["text"]) for r in items.where(F.pmod(F.xxhash64("name", "text"), F.lit(blocks)) == k).collect()]
         docs = docs.withColumn(out, _scanner(block, window)(F.col(text_col), found))
