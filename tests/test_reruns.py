@@ -39,3 +39,19 @@ def test_price_realization_keeps_pairs_with_null_keys(spark):
     rows = pricing.price_realization(losses, anchors, countries, asp).collect()
     got = {(r["location_id"], r["pack_id"]): r["price_realization"] for r in rows}
     assert {k: v if v is None else float(v) for k, v in got.items()} == {(None, 1): None, ("L1", None): 0.0, ("L1", 2): 50.0}
+
+
+def test_quarantine_keeps_the_rejects_of_every_load(spark, data_root, out_dir):
+    src = f"{data_root}/sf0.001"
+    folder = tempfile.mkdtemp(prefix="recoup-loads-")
+    table = pq.read_table(f"{src}/transaction_lines.parquet")
+    half = table.num_rows // 2
+    for i in range(2):
+        # Both loads come under one file name.
+        pq.write_table(table.slice(i * half, half + 1), f"{folder}/load.parquet")
+        spark.catalog.clearCache()
+        lines = jobs.transaction_lines_ingest(spark, src, output_dir=out_dir, path=f"{folder}/load.parquet").count()
+    whole = spark.read.parquet(f"{src}/transaction_lines.parquet").limit(2 * half + 1).distinct()
+    bad = "delivery_id IS NULL OR sku IS NULL OR ship_date IS NULL"
+    assert TableStore(spark, out_dir).read("ingest_quarantine").distinct().count() == whole.where(bad).count()
+    assert lines == whole.where(f"NOT ({bad})").count()
