@@ -29,6 +29,7 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,6 +112,10 @@ class Coder:
         return ids
 
 
+def _strings(words: pa.Array) -> list[str | None]:
+    return words.to_numpy(zero_copy_only=False).tolist()  # many times faster than to_pylist
+
+
 class WordwiseTokenizer:
     """Encodes texts with a byte-level BPE of the tokenizers library, each distinct word once.
 
@@ -125,7 +130,8 @@ class WordwiseTokenizer:
 
     _INNER = re.compile(r"\s ")
     _CUT = re.compile(r"(?<=\S)(?= )")
-    _SPACE = re.compile(r"\s")
+    #: A word without white space of any kind.
+    _PLAIN = r"^[^\s\x0b\x1c-\x1f\x{85}\p{Z}]+$"
 
     def __init__(self, tokenizer_json: str, keep: int = 1_200_000):
         from tokenizers import Tokenizer
@@ -143,23 +149,18 @@ class WordwiseTokenizer:
         self.ids = np.zeros(1 << 16, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
-    def _parts(self, text: str) -> list[str | tuple[str]]:
-        if self._INNER.search(text):
-            return [(x,) for x in self._CUT.split(text)]
-        parts = text.split(" ")
-        parts[0] = (parts[0],)
-        return parts
-
-    def _learn(self, names: set[str | tuple[str]]) -> None:
-        plain = [x for x in names if isinstance(x, str) and x and not self._SPACE.search(x)]
-        other = list(names.difference(plain))
+    def _learn(self, names: list[str | tuple[str]]) -> None:
+        words = pa.array([x for x in names if isinstance(x, str)], pa.string())
+        alike = pc.match_substring_regex(words, self._PLAIN)
+        sizes = pc.binary_length(words.filter(alike)).to_numpy().astype(np.int64)
+        plain = _strings(words.filter(alike))
+        other = [x for x in names if isinstance(x, tuple)] + _strings(words.filter(pc.invert(alike)))
         batch = self.tokenizer.encode_batch_fast
         # Plain words are encoded many at a time and told apart by their bytes.
         runs = [" " + " ".join(plain[i : i + 256]) for i in range(0, len(plain), 256)]
         ids = [np.array(x.ids, np.uint32) for x in batch(runs, add_special_tokens=False)]
         joined = np.concatenate(ids) if ids else np.zeros(0, np.uint32)
-        to = np.cumsum(np.fromiter((len(x.encode()) + 1 for x in plain), np.int64, len(plain)))
-        sizes = np.diff(np.searchsorted(np.cumsum(self.bytes[joined]), to), prepend=-1)
+        sizes = np.diff(np.searchsorted(np.cumsum(self.bytes[joined]), np.cumsum(sizes + 1)), prepend=-1)
         alone = [x.ids for x in batch([x[0] if isinstance(x, tuple) else f" {x}" for x in other], add_special_tokens=False)]
         new = np.concatenate([joined, np.array([i for x in alone for i in x], np.uint32)])
         ends = np.cumsum(np.concatenate([sizes, [len(x) for x in alone]]).astype(np.int64)) + self.ends[-1]
@@ -170,18 +171,38 @@ class WordwiseTokenizer:
         self.ids[used : used + len(new)] = new
         self.ends = np.concatenate([self.ends, ends])
 
-    def encode(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    def _parts(self, texts: pa.Array) -> tuple[list[str | tuple[str]], np.ndarray, np.ndarray]:
+        """Names of the texts' parts, which of them each part in turn has, and the number of parts of each text."""
+        # Where white space comes before a space, a cut at every space would be wrong.
+        odd = np.fromiter((bool(t and self._INNER.search(t)) for t in _strings(texts)), bool, len(texts))
+        split = pc.split_pattern(texts.filter(pa.array(~odd)), " ")
+        counts = np.zeros(len(texts), np.int64)
+        counts[~odd] = pc.fill_null(pc.list_value_length(split), 0).to_numpy()
+        found = split.flatten().dictionary_encode()
+        names, which = _strings(found.dictionary), found.indices.to_numpy().astype(np.int64)
+        first = (np.cumsum(counts) - counts)[counts > 0]  # no space comes before a text's first word
+        start = [(names[i],) for i in which[first]]
+        which[first] = len(names) + np.arange(len(first))
+        cut = [[(x,) for x in self._CUT.split(t)] for t in texts.filter(pa.array(odd)).to_pylist()]
+        counts[odd] = [len(x) for x in cut]
+        names += start
+        order = np.empty(int(counts.sum()), np.int64)
+        of_odd = np.repeat(odd, counts)
+        order[~of_odd] = which
+        order[of_odd] = len(names) + np.arange(int(of_odd.sum()))
+        return names + list(chain.from_iterable(cut)), order, counts
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, with ``end_id`` after each text, and the number of ids of each text."""
         if len(self.known) > self.keep:
             self._clear()
-        parts = [self._parts(t) if t else [] for t in texts]
-        counts = np.fromiter(map(len, parts), np.int64, len(parts))
-        names = list(chain.from_iterable(parts))
+        names, order, counts = self._parts(texts)
         word = np.fromiter(map(self.known.get, names, repeat(-1)), np.int64, len(names))
         if len(missing := np.flatnonzero(word < 0)):
             new = [names[i] for i in missing]
-            self._learn(set(new))
+            self._learn(list(dict.fromkeys(new)))
             word[missing] = [self.known[x] for x in new]
+        word = word[order]
         sizes = self.ends[word + 1] - self.ends[word]
         total = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.arange(total[-1]) + np.repeat(self.ends[word] - total[:-1], sizes)]
@@ -202,7 +223,7 @@ def tokenized(docs: DataFrame, tokenizer_json: str, end_id: int, id_col: str = "
         tokenizer = shared_tokenizer(tokenizer_json)
         for batch in batches:
             for at, part in tx.slices(batch.column(1), 2_000_000):
-                ids, sizes = tokenizer.encode(part.to_pylist(), end_id)
+                ids, sizes = tokenizer.encode(part, end_id)
                 rows = [pack(x) for x in np.split(ids, np.cumsum(sizes)[:-1])]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, len(part)), pa.array(sizes), pa.array(rows, pa.binary())],
