@@ -45,6 +45,7 @@ BLOCK_TYPE = (
     "shard int, block int, first_token bigint, doc_ids binary, lengths binary, n_tokens bigint, lanes int, checkpoint binary, "
     "payload binary, crc bigint"
 )
+TOKENS_TYPE = "doc_id bigint, n_tokens bigint, ids binary, counts binary"
 DOC_TYPE = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
 
@@ -128,10 +129,9 @@ class WordwiseTokenizer:
     tuple of its text.
     """
 
-    _INNER = re.compile(r"\s ")
     _CUT = re.compile(r"(?<=\S)(?= )")
-    #: A word without white space of any kind.
-    _PLAIN = r"^[^\s\x0b\x1c-\x1f\x{85}\p{Z}]+$"
+    #: White space of any kind, in the notation of Arrow's regular expressions.
+    _SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 
     def __init__(self, tokenizer_json: str, keep: int = 1_200_000):
         from tokenizers import Tokenizer
@@ -151,7 +151,7 @@ class WordwiseTokenizer:
 
     def _learn(self, names: list[str | tuple[str]]) -> None:
         words = pa.array([x for x in names if isinstance(x, str)], pa.string())
-        alike = pc.match_substring_regex(words, self._PLAIN)
+        alike = pc.invert(pc.match_substring_regex(words, f"^$|{self._SPACE}"))
         sizes = pc.binary_length(words.filter(alike)).to_numpy().astype(np.int64)
         plain = _strings(words.filter(alike))
         other = [x for x in names if isinstance(x, tuple)] + _strings(words.filter(pc.invert(alike)))
@@ -174,7 +174,7 @@ class WordwiseTokenizer:
     def _parts(self, texts: pa.Array) -> tuple[list[str | tuple[str]], np.ndarray, np.ndarray]:
         """Names of the texts' parts, which of them each part in turn has, and the number of parts of each text."""
         # Where white space comes before a space, a cut at every space would be wrong.
-        odd = np.fromiter((bool(t and self._INNER.search(t)) for t in _strings(texts)), bool, len(texts))
+        odd = pc.fill_null(pc.match_substring_regex(texts, f"{self._SPACE} "), False).to_numpy(zero_copy_only=False)
         split = pc.split_pattern(texts.filter(pa.array(~odd)), " ")
         counts = np.zeros(len(texts), np.int64)
         counts[~odd] = pc.fill_null(pc.list_value_length(split), 0).to_numpy()
@@ -217,7 +217,11 @@ def shared_tokenizer(tokenizer_json: str) -> WordwiseTokenizer:
 
 
 def tokenized(docs: DataFrame, tokenizer_json: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Token ids of every document: ``doc_id``, ``n_tokens`` and ``ids``, compressed 32-bit integers."""
+    """Token ids of every document: ``doc_id``, ``n_tokens`` and ``ids``, compressed 32-bit integers.
+
+    One row of each slice of documents has ``counts``: how often the slice holds each id,
+    compressed in the same way. Counting all ids then needs no second pass over them.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = shared_tokenizer(tokenizer_json)
@@ -225,22 +229,24 @@ def tokenized(docs: DataFrame, tokenizer_json: str, end_id: int, id_col: str = "
             for at, part in tx.slices(batch.column(1), 2_000_000):
                 ids, sizes = tokenizer.encode(part, end_id)
                 rows = [pack(x) for x in np.split(ids, np.cumsum(sizes)[:-1])]
+                counts = [pack(np.bincount(ids)), *repeat(None, len(part) - 1)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(part)), pa.array(sizes), pa.array(rows, pa.binary())],
-                    ["doc_id", "n_tokens", "ids"],
+                    [batch.column(0).slice(at, len(part)), pa.array(sizes), pa.array(rows, pa.binary()), pa.array(counts, pa.binary())],
+                    ["doc_id", "n_tokens", "ids", "counts"],
                 )
 
     source = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    return source.mapInArrow(run, "doc_id bigint, n_tokens bigint, ids binary")
+    return source.mapInArrow(run, TOKENS_TYPE)
 
 
 def pack(ids: np.ndarray) -> bytes:
     """Ids as bytes, those of equal significance together, which compress well."""
-    return zstandard.compress(ids.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    return zstandard.compress(b"".join((ids >> k).astype(np.uint8) for k in (0, 8, 16, 24)), 1)
 
 
 def unpack(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T).view("<u4").ravel()
+    parts = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).astype(np.uint32)
+    return parts[0] | parts[1] << 8 | parts[2] << 16 | parts[3] << 24
 
 
 def token_counts(tokens: DataFrame) -> np.ndarray:
@@ -249,15 +255,15 @@ def token_counts(tokens: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                more = np.bincount(unpack(ids.as_py()))
+            for part in batch.column(0):
+                more = unpack(part.as_py())
                 if len(more) > len(counts):
                     counts, more = more.astype(np.int64), counts
                 counts[: len(more)] += more
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "n"])
 
-    found = tokens.select("ids").mapInArrow(run, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    found = tokens.select("counts").where("counts is not null").mapInArrow(run, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(int(found["id"].max()) + 1 if len(found) else 1, np.int64)
     counts[found["id"].to_numpy(np.int64)] = found["n"]
     return counts
@@ -275,7 +281,7 @@ def write_token_files(
     """
     spark = docs.sparkSession
     tokenized(docs, tokenizer_json, end_id).write.option("compression", "uncompressed").parquet(f"{path}/tokens")
-    tokens = spark.read.schema("doc_id bigint, n_tokens bigint, ids binary").parquet(f"{path}/tokens")
+    tokens = spark.read.schema(TOKENS_TYPE).parquet(f"{path}/tokens")
     frequencies = frequency_table(token_counts(tokens))
     table = spark.createDataFrame([(frequencies.astype("<u4").tobytes(),)], "frequencies binary")
     table.coalesce(1).write.parquet(f"{path}/frequencies")
