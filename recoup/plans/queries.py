@@ -7,13 +7,13 @@ returns a DataFrame; nothing here writes. Jobs that write are in ``jobs``.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recoup.config import DEFAULT_AS_OF, DEFAULT_BRAND_PATTERN, WinbackConfig, month_ends
-from recoup.operators import catalog, losses, pricing, quality, reports, sales
+from recoup.operators import catalog, losses, pricing, quality, reports, retention, sales
 from recoup.operators.leads import lead_order
 from recoup.plans.analysis import PAIR, Analysis
 from recoup.sources.tables import Sources
@@ -153,6 +153,38 @@ def loss_changes_between_dates(
     return reports.loss_changes(one, two)
 
 
+def loss_restatement(
+    spark, data_dir, as_of: date = DEFAULT_AS_OF, known_before: datetime | None = None
+) -> DataFrame:
+    """Losses as first reported against those of today's lines: confirmed, withdrawn or missed.
+
+    The first report knew the lines loaded before ``known_before``, by default the start
+    of the second day after the as-of date.
+    """
+    s = Sources(spark, data_dir)
+    known_before = known_before or datetime.combine(as_of + timedelta(days=2), datetime.min.time())
+    lines, cfg = s.transaction_lines, WinbackConfig(as_of=as_of)
+    known = lines.where(F.col("loaded_at") < F.lit(known_before).cast("timestamp_ntz"))
+    then, now = (Analysis(s.replace(transaction_lines=quality.current_lines(x)), cfg).losses for x in (known, lines))
+    names = F.create_map(*map(F.lit, ("continuing", "confirmed", "recovered", "withdrawn", "new", "missed")))
+    return reports.loss_changes(then, now).select(
+        *PAIR, names[F.col("status")].alias("status"),
+        F.col("opportunity_d1").alias("opportunity_then"), F.col("opportunity_d2").alias("opportunity_now"),
+    )
+
+
+def silent_buyers(spark, data_dir, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Pairs that have been silent for longer than ever before but are no losses yet."""
+    a = analysis(spark, data_dir, as_of=as_of)
+    return retention.silent_buyers(a.pair_dates, a.losses, a.trailing, a.cfg)
+
+
+def brand_switches(spark, data_dir, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Pairs by the brand that led their earlier purchases and the one that leads them now."""
+    a = analysis(spark, data_dir, as_of=as_of)
+    return retention.brand_switches(a.lines, a.src.brand_catalog, a.cfg)
+
+
 def account_loss_trend(
     spark, data_dir, first_month: str = "2025-07", last_month: str = "2025-12"
 ) -> DataFrame:

@@ -89,7 +89,14 @@ class TableStore:
             .json(f"{self.root}/_commits/{table}/{record[5]}-{uuid.uuid4().hex}")
         )
 
-    def write_buckets(self, df: DataFrame, table: str, run: str, bucket_col: str, buckets: list[int]) -> str:
+    def bucket_count(self, table: str) -> int:
+        """Hash buckets of a keyed table: those it was first written with, for a new one ``recoup.upsert.buckets``."""
+        known = [json.loads(r["params"] or "{}").get("buckets") for r in self._commits(table)]
+        return max((n for n in known if n), default=int(self.spark.conf.get("recoup.upsert.buckets", "32")))
+
+    def write_buckets(
+        self, df: DataFrame, table: str, run: str, bucket_col: str, buckets: list[int], params: dict | None = None
+    ) -> str:
         """Write new versions of several bucket parts in one job and commit them together.
 
         ``df`` holds the full new rows of exactly the listed buckets (``bucket_col``
@@ -100,7 +107,7 @@ class TableStore:
         df.write.mode("errorifexists").partitionBy(bucket_col).parquet(path)
         now, seq = datetime.now(timezone.utc).isoformat(), time.time_ns()
         records = [
-            (table, bucket_part(b), run, f"{path}/{bucket_col}={b}", now, seq, "{}")
+            (table, bucket_part(b), run, f"{path}/{bucket_col}={b}", now, seq, json.dumps(params or {}))
             for b in buckets
         ]
         (
@@ -111,6 +118,23 @@ class TableStore:
         )
         return path
 
+    def publish(self, table: str, name: str) -> None:
+        """Let the catalog name ``name`` stand for the current version of an unpartitioned table.
+
+        A name that exists already is only pointed elsewhere; what it stood for stays on disk.
+        """
+        path = self.committed(table)["path"]
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            self.spark.catalog.refreshTable(name)
+        else:
+            self.spark.catalog.createTable(name, path=path, source="parquet")
+
+    def superseded(self, table: str) -> list[str]:
+        """Folders of versions that are no longer current, for an operator to archive or remove."""
+        current = {r["path"] for r in self.parts(table).values()}
+        return sorted({r["path"] for r in self._commits(table)} - current)
+
     def read_parts(self, table: str, parts: list[str]) -> DataFrame | None:
         """The current version of some parts of a table, or None if none was written."""
         latest = self.parts(table)

@@ -7,11 +7,19 @@ that cannot be widened to the declared one without loss, fails the read.
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 
 _TYPES = {
@@ -95,6 +103,30 @@ def read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
     return raw.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
 
 
+def check_files(spark: SparkSession, path: str, name: str) -> None:
+    """Check the schema of every single file of a table, where Spark looks at one file only.
+
+    Tasks read the files' footers with pyarrow, which must be able to open the storage;
+    one row for each distinct schema comes back.
+    """
+
+    def footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for uri in batch.column(0).to_pylist():
+                uri = re.sub("^file:/+", "file:///", re.sub("^s3[an]:", "s3:", uri))
+                system, place = pa.fs.FileSystem.from_uri(uri)
+                with system.open_input_file(unquote(place)) as file:
+                    schema = pq.read_metadata(file).schema.to_arrow_schema()
+                found.append(from_arrow_schema(schema, prefer_timestamp_ntz=True).json())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string())], ["path", "found"])
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    schemas = files.load(path).select("path").mapInArrow(footers, "path string, found string")
+    for row in schemas.groupBy("found").agg(F.min("path").alias("path")).collect():
+        check_schema(f"{name} ({row['path']})", T.StructType.fromJson(json.loads(row["found"])), SCHEMAS[name])
+
+
 @dataclass
 class Sources:
     """The analysis inputs, read lazily from one folder or given as DataFrames."""
@@ -111,6 +143,16 @@ class Sources:
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "Sources":
         return cls(spark=spark, frames=dict(frames))
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, names: dict[str, str]) -> "Sources":
+        """Inputs by catalog name, checked against the declared schemas; files changed since are seen."""
+        frames = {}
+        for name, stored in names.items():
+            spark.catalog.refreshTable(stored)
+            check_schema(name, spark.table(stored).schema, SCHEMAS[name])
+            frames[name] = spark.table(stored).select([F.col(f.name).cast(f.dataType) for f in SCHEMAS[name]])
+        return cls.from_frames(spark, **frames)
+
     def path(self, name: str) -> str:
         if self.folder is None:
             raise KeyError(f"no table {name!r} given and no folder to read it from")

@@ -9,7 +9,7 @@ the batch id together; a batch replayed after a failure finds its commit and is
 skipped, so restarts neither lose nor repeat rows.
 
 ``recoup.upsert.buckets`` sets the bucket count (default 32); use more for large
-tables that each micro-batch changes sparsely. Keep it fixed for a table's life.
+tables that each micro-batch changes sparsely. A table keeps the count it was first written with.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from recoup.plans.store import TableStore, bucket_part
 
-DEFAULT_BUCKETS = 32
 _BUCKET = "upsert_bucket"
 
 
@@ -28,7 +27,7 @@ def upsert(store: TableStore, table: str, batch: DataFrame, keys: list[str], bat
     run = f"batch-{batch_id:012d}"
     if store.committed(table, run=run) is not None:
         return
-    n = int(store.spark.conf.get("recoup.upsert.buckets", str(DEFAULT_BUCKETS)))
+    n = store.bucket_count(table)
     bucket = (F.pmod(F.xxhash64(*keys), F.lit(n)) if bucket is None else bucket).cast("int")
     keyed = batch.withColumn(_BUCKET, bucket)
     touched = sorted(r[0] for r in keyed.select(_BUCKET).distinct().collect())
@@ -41,4 +40,4 @@ def upsert(store: TableStore, table: str, batch: DataFrame, keys: list[str], bat
         cond = [previous[k].eqNullSafe(batch[k]) for k in keys]
         kept = previous.join(batch.select(*keys), cond, "left_anti").withColumn(_BUCKET, bucket)
         merged = kept.unionByName(keyed.select(*previous.columns, _BUCKET))
-    store.write_buckets(merged, table, run, _BUCKET, touched)
+    store.write_buckets(merged, table, run, _BUCKET, touched, {"buckets": n})
