@@ -36,5 +36,5 @@ def int_div(a: Column, b: Column) -> Column:
     a = a.cast("long")
     b = b.cast("long")
     return F.when(b == 0, F.lit(None).cast("long")).otherwise(
-        ((a - a % b) / b).cast("long")
+        F.call_function("div", a, b)
     )

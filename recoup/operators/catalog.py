@@ -78,19 +78,17 @@ def enrich_products(
 
 
 def brand_skus(brand_catalog: DataFrame, pattern: str) -> DataFrame:
-    """Distinct (sku, product_name) of brands matching a LIKE pattern, ignoring case."""
+    """Distinct (sku, product_name) of brands matching a pattern, ignoring case.
+
+    ``%`` stands for any text and ``_`` for one character; all others, a backslash too, for themselves.
+    """
     return (
-        brand_catalog.where(F.col("brand").ilike(pattern))
+        brand_catalog.where(F.col("brand").ilike(pattern.replace("\\", "\\\\")))
         .select("sku", "product_name")
         .distinct()
     )
 
 
-def like_literal(text: str) -> str:
-    """A LIKE pattern matching ``text`` exactly (% and _ and the escape taken literally)."""
-    return text.replace("\\", "\\\\").replace("%", "\\%").replace("_", "\\_")
-
-
 def territory_product_lines(territories: DataFrame, product_bags: DataFrame, code: str) -> DataFrame:
     """Lines sold by positions having ``code`` as territory, flex, manager or rep code."""
     c = F.lit(code)

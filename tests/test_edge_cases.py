@@ -3,7 +3,10 @@
 from datetime import date
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from recoup.config import WinbackConfig
+from recoup.functions.numeric import int_div
 from recoup.operators import catalog
 from recoup.plans.analysis import Analysis
 from tests.frames import frame, sources
@@ -122,7 +125,17 @@ def test_brand_pattern_ignores_case_but_not_spaces(spark):
     ])
     assert {r["sku"] for r in catalog.brand_skus(bc, "%tessaline%").collect()} == {"S1", "S2", "S3"}
     assert {r["sku"] for r in catalog.brand_skus(bc, "tessaline").collect()} == {"S1"}
-    assert catalog.like_literal("50%_off") == "50\\%\\_off"
+
+
+def test_backslash_in_a_brand_pattern_is_itself(spark):
+    bc = frame(spark, "brand_catalog", [("S1", "a", "a\\b"), ("S2", "b", "ab"), ("S3", "c", "a%b")])
+    assert {r["sku"] for r in catalog.brand_skus(bc, "A\\b").collect()} == {"S1"}
+    assert {r["sku"] for r in catalog.brand_skus(bc, "a\\%").collect()} == {"S1"}
+
+
+def test_integer_division_is_exact_for_large_numbers(spark):
+    rows = spark.createDataFrame([(2**62 + 3, 2), (-7, 2), (7, 0), (None, 1)], "a long, b long").select(int_div(F.col("a"), F.col("b")))
+    assert [r[0] for r in rows.collect()] == [2**61 + 1, -3, None, None]
 
 
 def test_territory_code_in_any_column(spark):
