@@ -20,7 +20,9 @@ shared table. The coder follows J. Duda's published rANS with 64-bit states.
 
 from __future__ import annotations
 
+import os
 import re
+import string
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -117,13 +119,22 @@ def _strings(words: pa.Array) -> list[str | None]:
     return words.to_numpy(zero_copy_only=False).tolist()  # many times faster than to_pylist
 
 
+def _joined(ids: np.ndarray, ends: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs ``which`` of ids, one after another, and where each begins and the last ends. Run i is ``ids[ends[i]:ends[i + 1]]``."""
+    sizes = ends[which + 1] - ends[which]
+    total = np.concatenate([[0], np.cumsum(sizes)])
+    return ids[np.arange(total[-1]) + np.repeat(ends[which] - total[:-1], sizes)], total
+
+
 class WordwiseTokenizer:
     """Encodes texts with a byte-level BPE of the tokenizers library, each distinct word once.
 
     Such a tokenizer first cuts a text into pieces, and no piece runs from a visible
     character into white space. So a text may be cut before any space that follows a
     visible character, and its ids are those of the parts, one after another. Words
-    repeat, which saves most of the work. About ``keep`` words are kept at most.
+    repeat, which saves most of the work, the more so without the punctuation marks after
+    them: a piece holds letters, digits or marks, so a word's marks are pieces of their
+    own. About ``keep`` words are kept at most.
 
     Most parts are a space and a word and are named by the word; any other part by a
     tuple of its text.
@@ -133,9 +144,12 @@ class WordwiseTokenizer:
     #: White space of any kind, in the notation of Arrow's regular expressions.
     _SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 
+    _MARKS = string.punctuation
+
     def __init__(self, tokenizer_json: str, keep: int = 1_200_000):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core, for which the library's threads would only compete
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
@@ -147,16 +161,16 @@ class WordwiseTokenizer:
     def _clear(self) -> None:
         self.known: dict[str | tuple[str], int] = {}
         self.ids = np.zeros(1 << 16, np.uint32)
-        self.ends = np.zeros(1, np.int64)
+        self.ends = np.zeros(2, np.int64)  # word 0 has no ids
 
     def _learn(self, names: list[str | tuple[str]]) -> None:
         words = pa.array([x for x in names if isinstance(x, str)], pa.string())
-        alike = pc.invert(pc.match_substring_regex(words, f"^$|{self._SPACE}"))
+        alike = pc.invert(pc.match_substring_regex(words, f"^$|{self._SPACE}$"))
         sizes = pc.binary_length(words.filter(alike)).to_numpy().astype(np.int64)
         plain = _strings(words.filter(alike))
         other = [x for x in names if isinstance(x, tuple)] + _strings(words.filter(pc.invert(alike)))
         batch = self.tokenizer.encode_batch_fast
-        # Plain words are encoded many at a time and told apart by their bytes.
+        # Words that end in a visible character are encoded many at a time and told apart by their bytes.
         runs = [" " + " ".join(plain[i : i + 256]) for i in range(0, len(plain), 256)]
         ids = [np.array(x.ids, np.uint32) for x in batch(runs, add_special_tokens=False)]
         joined = np.concatenate(ids) if ids else np.zeros(0, np.uint32)
@@ -192,20 +206,35 @@ class WordwiseTokenizer:
         order[of_odd] = len(names) + np.arange(int(of_odd.sum()))
         return names + list(chain.from_iterable(cut)), order, counts
 
+    def _without_marks(self, names: list[str | tuple[str]]) -> tuple[list[str | tuple[str]], list[int], list[tuple[str]]]:
+        """The names without punctuation marks at the end, which of them had any, and those marks."""
+        words = [x.rstrip(self._MARKS) if isinstance(x, str) else x for x in names]
+        cut, marks = [], []
+        for i in [i for i, (x, word) in enumerate(zip(names, words, strict=True)) if len(x) > len(word)]:
+            if words[i][-1:].isalnum():
+                cut.append(i)
+                marks.append((names[i][len(words[i]) :],))
+            else:
+                words[i] = names[i]
+        return words, cut, marks
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, with ``end_id`` after each text, and the number of ids of each text."""
         if len(self.known) > self.keep:
             self._clear()
         names, order, counts = self._parts(texts)
-        word = np.fromiter(map(self.known.get, names, repeat(-1)), np.int64, len(names))
-        if len(missing := np.flatnonzero(word < 0)):
-            new = [names[i] for i in missing]
+        words, cut, marks = self._without_marks(names)
+        pieces = words + marks
+        known = np.fromiter(map(self.known.get, pieces, repeat(-1)), np.int64, len(pieces))
+        if len(missing := np.flatnonzero(known < 0)):
+            new = [pieces[i] for i in missing]
             self._learn(list(dict.fromkeys(new)))
-            word[missing] = [self.known[x] for x in new]
-        word = word[order]
-        sizes = self.ends[word + 1] - self.ends[word]
-        total = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.arange(total[-1]) + np.repeat(self.ends[word] - total[:-1], sizes)]
+            known[missing] = [self.known[x] for x in new]
+        pairs = np.zeros((len(words), 2), np.int64)
+        pairs[:, 0] = known[: len(words)]
+        pairs[cut, 1] = known[len(words) :]
+        ids, ends = _joined(self.ids, self.ends, pairs.ravel())
+        ids, total = _joined(ids, ends[::2], order)
         stops = total[np.cumsum(counts)]
         return np.insert(ids, stops, end_id), np.diff(stops, prepend=0) + 1
 
@@ -226,7 +255,7 @@ def tokenized(docs: DataFrame, tokenizer_json: str, end_id: int, id_col: str = "
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = shared_tokenizer(tokenizer_json)
         for batch in batches:
-            for at, part in tx.slices(batch.column(1), 2_000_000):
+            for at, part in tx.slices(batch.column(1), 8_000_000):
                 ids, sizes = tokenizer.encode(part, end_id)
                 rows = [pack(x) for x in np.split(ids, np.cumsum(sizes)[:-1])]
                 counts = [pack(np.bincount(ids)), *repeat(None, len(part) - 1)]
