@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recoup.functions.components import connected_components
 from recoup.operators.leads import lead_order
 
 PAIR = ["location_id", "pack_id"]
@@ -294,3 +295,55 @@ def grade_backtest(leads_d1: DataFrame, losses_d2: DataFrame, trailing_d2: DataF
             F.coalesce(F.col("recovered_rev_3m"), zero).cast("decimal(23,2)").alias("recovered_rev_3m"),
         )
     )
+
+
+def territory_lead_coverage(leads: DataFrame, territories: DataFrame, product_bags: DataFrame) -> DataFrame:
+    """Per territory code, the lead pairs whose product line its positions carry.
+
+    The row with a null code has the pairs that no territory covers. A pair has one anchor
+    SKU and so one product line: pairs are counted by line first, and only those few
+    counts meet the codes.
+    """
+    codes = F.array("territory_code", "flex_code", "manager_code", "rep_code")
+    held = territories.select("position_type", F.explode(codes).alias("code")).where("code is not null").distinct()
+    carried = held.join(product_bags, "position_type").select("code", "product_line_code").distinct()
+    by_line = (
+        leads.groupBy("product_line_code", "location_id", "pack_id")
+        .agg(F.max("opportunity").alias("opportunity"), F.max((F.col("grade") == "A").cast("int")).alias("is_a"))
+        .groupBy("product_line_code")
+        .agg(F.count(F.lit(1)).alias("pairs"), F.sum("is_a").alias("a"), F.sum("opportunity").alias("total"))
+    )
+    totals = [
+        F.count("product_line_code").alias("n_product_lines"),
+        F.coalesce(F.sum("pairs"), F.lit(0)).alias("n_pairs"),
+        F.coalesce(F.sum("a"), F.lit(0)).alias("n_grade_a"),
+        F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(23,2)").alias("total_opportunity"),
+    ]
+    covered = held.select("code").distinct().join(carried, "code", "left").join(by_line, "product_line_code", "left")
+    missed = by_line.join(carried, "product_line_code", "left_anti").agg(*totals)
+    return covered.groupBy("code").agg(*totals).unionByName(missed.withColumn("code", F.lit(None).cast("string")))
+
+
+def lead_call_groups(leads: DataFrame, locations: DataFrame) -> DataFrame:
+    """Lead totals per group of accounts that share locations, directly or through others.
+
+    ``group_id`` is the group's smallest account, null for leads at locations without one.
+    Every lead pair counts in one group, so no two salespeople call about the same lead.
+    """
+    owned = locations.where("location_id is not null and account_id is not null").select("location_id", "account_id").distinct()
+    first = owned.groupBy("location_id").agg(F.min("account_id").alias("first"))
+    roots = connected_components(owned.join(first, "location_id").select(F.col("account_id").alias("a"), F.col("first").alias("b")))
+    group = F.coalesce("root", "first").alias("group_id")
+    groups = first.join(roots, F.col("first") == F.col("id"), "left").select("location_id", group)
+    grouped = leads.select("location_id", "pack_id", "account_id", "opportunity", "grade").join(groups, "location_id", "left")
+    pairs = grouped.groupBy("group_id", "location_id", "pack_id").agg(
+        F.lit(1).alias("pair"), F.max("opportunity").alias("opportunity"), F.min("grade").alias("grade")
+    )
+    accounts = grouped.select("group_id", "account_id").distinct()
+    return pairs.unionByName(accounts, allowMissingColumns=True).groupBy("group_id").agg(
+        F.count_distinct("account_id").alias("n_accounts"),
+        F.count_distinct("location_id").alias("n_locations"),
+        F.count("pair").alias("n_pairs"),
+        F.sum("opportunity").cast("decimal(23,2)").alias("total_opportunity"),
+        F.min("grade").alias("best_grade"),
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recoup.config import DEFAULT_AS_OF, DEFAULT_BRAND_PATTERN, WinbackConfig, month_ends
-from recoup.operators import catalog, losses, pricing, quality, reports, retention, sales
+from recoup.operators import catalog, diagnosis, losses, pricing, quality, reports, retention, sales
 from recoup.operators.leads import lead_order
 from recoup.plans.analysis import PAIR, Analysis
 from recoup.sources.tables import Sources
@@ -185,6 +185,12 @@ def brand_switches(spark, data_dir, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     return retention.brand_switches(a.lines, a.src.brand_catalog, a.cfg)
 
 
+def loss_diagnosis(spark, data_dir, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Each loss with its seasonal, volume and price parts and what moved to other packs."""
+    a = analysis(spark, data_dir, as_of=as_of)
+    return diagnosis.loss_diagnosis(a.lines, a.pair_table, a.src.products, a.cfg)
+
+
 def account_loss_trend(
     spark, data_dir, first_month: str = "2025-07", last_month: str = "2025-12"
 ) -> DataFrame:
@@ -278,6 +284,20 @@ def territory_winback_leads(spark, data_dir, code: str = DEFAULT_TERRITORY,
     return leads.join(bag, "product_line_code", "left_semi").select(*leads.columns).orderBy(*lead_order())
 
 
+def territory_lead_coverage(spark, data_dir, pattern: str = DEFAULT_BRAND_PATTERN, as_of: date = DEFAULT_AS_OF,
+                            load_time: datetime | None = None) -> DataFrame:
+    """Lead pairs that each territory code can sell to, and those that none can."""
+    a = analysis(spark, data_dir, as_of=as_of, load_time=load_time)
+    return reports.territory_lead_coverage(a.leads(pattern), a.src.territories, a.src.product_bags)
+
+
+def lead_call_groups(spark, data_dir, pattern: str = DEFAULT_BRAND_PATTERN, as_of: date = DEFAULT_AS_OF,
+                     load_time: datetime | None = None) -> DataFrame:
+    """Leads by group of accounts that share locations: one salesperson for each group."""
+    a = analysis(spark, data_dir, as_of=as_of, load_time=load_time)
+    return reports.lead_call_groups(a.leads(pattern), a.src.locations)
+
+
 def lead_preview(spark, data_dir, pattern: str = DEFAULT_BRAND_PATTERN, as_of: date = DEFAULT_AS_OF,
                  load_time: datetime | None = None, n: int = 500) -> DataFrame:
     return reports.preview(winback_leads(spark, data_dir, pattern, as_of, load_time), n)

@@ -112,6 +112,14 @@ def test_history_replay_changes_nothing(spark, data_root, out_dir):
     assert all(r[6] <= 2 for r in a)
 
 
+def test_brand_patterns_have_histories_of_their_own(spark, data_root, out_dir):
+    data, dates = f"{data_root}/sf0.001", (date(2025, 12, 31),)
+    one = jobs.lead_history_upsert(spark, data, dates=dates, output_dir=out_dir).count()
+    every = jobs.lead_history_upsert(spark, data, pattern="%", dates=dates, output_dir=out_dir).count()
+    assert 0 < one < every
+    assert jobs.lead_history_upsert(spark, data, dates=dates, output_dir=out_dir).count() == one
+
+
 def test_backfill_has_one_part_per_month(spark, data_root, out_dir):
     data = f"{data_root}/sf0.001"
     out = jobs.stage_losses_monthly_backfill(spark, data, "2025-10", "2025-12", output_dir=out_dir)
