@@ -6,8 +6,9 @@
    (Mitzenmacher, Pagh and Pham, 2014).
 2. Texts with equal shingle sets are one from here on.
 3. Texts that share a band are candidates. Each is compared, by sketch, with two texts of
-   its band, and whatever is at all similar falls into one cluster. Work and
-   rows are in proportion to the texts, however many share a band.
+   its band and size, and whatever is at all similar falls into one cluster. Work and
+   rows are in proportion to the texts, however many share a band. Without regard to size,
+   a passage that many long texts hold would hide links between short ones with it.
 4. Inside a cluster all sketches are compared, and every pair that may reach the
    threshold is confirmed on the full shingle sets. Large clusters are cut into
    blocks, and pairs of blocks are tasks of their own. A task returns a spanning set
@@ -20,6 +21,7 @@ with a chance of 3 in a million.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -132,7 +134,10 @@ def signatures(docs: DataFrame, how: NearDuplicates, id_col: str, text_col: str)
 
 def _clusters(sets: DataFrame, how: NearDuplicates) -> DataFrame:
     """``id`` and ``cluster`` of all texts that share a band with a related text."""
-    bands = sets.select("id", F.explode("bands").alias("band"))
+    # A class is a hair wider than linked texts' sizes can differ. With each text in its own class and the next, they share one.
+    size = F.floor(F.log("n_shingles") / math.log(100.001 / how.percent))
+    bands = sets.select("id", size.alias("size"), F.explode("bands").alias("band"))
+    bands = bands.select("id", F.explode(F.array(F.xxhash64("band", "size"), F.xxhash64("band", F.col("size") + 1))).alias("band"))
     shared = bands.groupBy("band").agg(F.min(F.struct(F.xxhash64("id"), "id")).alias("a"), F.max(F.struct(F.xxhash64("id"), "id")).alias("b"))
     shared = shared.where("a != b").select("band", F.array("a.id", "b.id").alias("hubs"))
     pairs = bands.join(shared, "band").select("id", F.explode("hubs").alias("hub")).where("id != hub")

@@ -133,6 +133,19 @@ def test_groups_of_near_duplicates_equal_comparing_all_pairs(spark, texts):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_a_passage_in_many_long_texts_hides_no_link_between_short_ones(spark):
+    rng = random.Random(4)
+    passage = words(rng, 63, 10**6)
+    # Ids with hashes in the middle, which stand for no band that the long texts share. ``related`` is
+    # high, so that thousands of texts show what takes millions at 0.45.
+    short = [r["id"] for r in spark.range(6000).orderBy(F.abs(F.xxhash64("id"))).limit(4).collect()]
+    rows = [(i, f"{passage} {words(rng, 7 if i in short else 33, 10**6)}") for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = near_duplicates.near_duplicates(docs, near_duplicates.NearDuplicates(shingle=4, related=0.7))
+    found = found.where("doc_id != component_id").collect()
+    assert {(r["doc_id"], r["component_id"]) for r in found} == {(i, min(short)) for i in short if i != min(short)}
+
+
 def test_shards_are_even_and_move_little(spark):
     docs = spark.range(1003).select(F.col("id").alias("doc_id"), F.lit("x").alias("shard"), F.lit(1).alias("text"))
     rows = hash_ring.assign_shards(docs, 4).collect()
