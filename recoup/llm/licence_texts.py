@@ -1,4 +1,9 @@
-"""Texts of common licences and licence notices, as their authors publish them, by SPDX name."""
+"""Texts of common licences and licence notices, as their authors publish them, by SPDX name.
+
+``TEXTS`` has short texts and notices, the folder ``licence_files`` whole licences.
+"""
+
+from importlib.resources import files
 
 TEXTS = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
@@ -20,3 +25,18 @@ This program is distributed in the hope that it will be useful, but WITHOUT ANY
 
 You should have received a copy of the GNU General Public License along with this program. If not, see <https://www.gnu.org/licenses/>.""",
 }
+
+#: After this line, some licences explain how to use them. Many copies leave that out.
+_END = "END OF TERMS AND CONDITIONS"
+
+
+def known_texts() -> list[tuple[str, str]]:
+    """Name and text of every known licence and notice, and of licences without what follows their terms."""
+    found = list(TEXTS.items())
+    for file in files(__package__).joinpath("licence_files").iterdir():
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        found.append((name, text))
+        if _END in text:
+            terms = text[: text.index(_END)]
+            found += [(name, terms), (name, terms + _END)]
+    return found

@@ -192,6 +192,19 @@ def test_licence_copies_match_as_a_whole(spark):
     assert found == {0: "MIT", 1: "MIT", 2: None, 3: None, 4: None, 5: None, 6: None}
 
 
+def test_licence_files_match_as_published(spark):
+    whole = {name: text for name, text in reversed(licence_texts.known_texts())}
+    mit, bsd, apache = licence_texts.TEXTS["MIT"], whole["BSD-3-Clause"], next(t for n, t in licence_texts.known_texts() if n == "Apache-2.0" and "1. Definitions" in t)
+    heads = ["MIT License\n\nCopyright (c) 2022 A B", "The MIT License (MIT)\n=====\n\nCopyright <YEAR> <HOLDER>", "# MIT License\nCopyright The Authors\nAll rights reserved."]
+    wrapped = mit.replace("OR COPYRIGHT HOLDERS", "OR\nCOPYRIGHT HOLDERS")
+    renamed = bsd.replace("the University nor", "Some Company, Inc. nor").replace("THE REGENTS AND", "THE COPYRIGHT HOLDERS AND").replace("THE REGENTS OR", "THE COPYRIGHT OWNER OR")
+    texts = [*[f"{head}\n\n{wrapped}" for head in heads], "BSD 3-Clause License\n\n" + renamed.replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* ")]
+    texts += [apache.replace("[yyyy] [name of copyright owner]", "2019 Someone"), whole["GPL-3.0"], whole["MPL-2.0"], "MIT License", "The MIT License is short."]
+    known = spark.createDataFrame(licence_texts.known_texts(), "name string, text string")
+    found = {r["doc_id"]: r["licence"] for r in licences.find_licences(documents(spark, texts), known).collect()}
+    assert [found[i] for i in range(len(texts))] == ["MIT", "MIT", "MIT", "BSD-3-Clause", "Apache-2.0", "GPL-3.0", "MPL-2.0", None, None]
+
+
 def test_held_out_texts_get_their_label(spark):
     rng = random.Random(1)
     # Made-up texts: prose of one set of words, noise of another.
