@@ -136,6 +136,10 @@ class WordwiseTokenizer:
     them: a piece holds letters, digits or marks, so a word's marks are pieces of their
     own. About ``keep`` words are kept at most.
 
+    An added token such as an end mark that a text spells out gets its own id, as the
+    library does by default; with ``special_as_text`` its characters are ordinary text.
+    Added tokens must hold no white space.
+
     Most parts are a space and a word and are named by the word; any other part by a
     tuple of its text.
     """
@@ -146,15 +150,18 @@ class WordwiseTokenizer:
 
     _MARKS = string.punctuation
 
-    def __init__(self, tokenizer_json: str, keep: int = 1_200_000):
+    def __init__(self, tokenizer_json: str, keep: int = 1_200_000, special_as_text: bool = False):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core, for which the library's threads would only compete
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.tokenizer.encode_special_tokens = special_as_text
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.bytes[list(vocabulary.values())] = [len(x) for x in vocabulary]  # one character stands for each byte
+        added = {i: x.content for i, x in self.tokenizer.get_added_tokens_decoder().items()}
+        self.bytes[list(added)] = [len(x.encode()) for x in added.values()]
+        self.added = re.compile("|".join(map(re.escape, added.values())) or r"(?!)")
         self.keep = keep
         self._clear()
 
@@ -207,11 +214,14 @@ class WordwiseTokenizer:
         return names + list(chain.from_iterable(cut)), order, counts
 
     def _without_marks(self, names: list[str | tuple[str]]) -> tuple[list[str | tuple[str]], list[int], list[tuple[str]]]:
-        """The names without punctuation marks at the end, which of them had any, and those marks."""
+        """The names without punctuation marks at the end, which of them had any, and those marks.
+
+        A name with an added token stays whole, as the marks may belong to the token.
+        """
         words = [x.rstrip(self._MARKS) if isinstance(x, str) else x for x in names]
         cut, marks = [], []
         for i in [i for i, (x, word) in enumerate(zip(names, words, strict=True)) if len(x) > len(word)]:
-            if words[i][-1:].isalnum():
+            if words[i][-1:].isalnum() and not self.added.search(names[i]):
                 cut.append(i)
                 marks.append((names[i][len(words[i]) :],))
             else:
@@ -240,12 +250,14 @@ class WordwiseTokenizer:
 
 
 @lru_cache(maxsize=1)
-def shared_tokenizer(tokenizer_json: str) -> WordwiseTokenizer:
+def shared_tokenizer(tokenizer_json: str, special_as_text: bool = False) -> WordwiseTokenizer:
     """One tokenizer for a Python worker, which runs many tasks and so keeps the words it knows."""
-    return WordwiseTokenizer(tokenizer_json)
+    return WordwiseTokenizer(tokenizer_json, special_as_text=special_as_text)
 
 
-def tokenized(docs: DataFrame, tokenizer_json: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def tokenized(
+    docs: DataFrame, tokenizer_json: str, end_id: int, id_col: str = "doc_id", text_col: str = "text", special_as_text: bool = False
+) -> DataFrame:
     """Token ids of every document: ``doc_id``, ``n_tokens`` and ``ids``, compressed 32-bit integers.
 
     One row of each slice of documents has ``counts``: how often the slice holds each id,
@@ -253,7 +265,7 @@ def tokenized(docs: DataFrame, tokenizer_json: str, end_id: int, id_col: str = "
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = shared_tokenizer(tokenizer_json)
+        tokenizer = shared_tokenizer(tokenizer_json, special_as_text)
         for batch in batches:
             for at, part in tx.slices(batch.column(1), 8_000_000):
                 ids, sizes = tokenizer.encode(part, end_id)
@@ -299,7 +311,8 @@ def token_counts(tokens: DataFrame) -> np.ndarray:
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer_json: str, end_id: int, block_tokens: int = 1 << 21, lanes: int = 4096
+    docs: DataFrame, path: str, tokenizer_json: str, end_id: int, block_tokens: int = 1 << 21, lanes: int = 4096,
+    special_as_text: bool = False,
 ) -> None:
     """Tokenise all documents and write them below ``path``, which must not exist.
 
@@ -307,9 +320,10 @@ def write_token_files(
     ``path/blocks`` the coded blocks, of ``block_tokens`` ids or one longer document
     each. A null or empty text has the end id alone. Documents come in ascending order
     of ``doc_id``, a null one first; rows that repeat an id stay, in any order.
+    ``special_as_text``: see ``WordwiseTokenizer``.
     """
     spark = docs.sparkSession
-    tokenized(docs, tokenizer_json, end_id).write.option("compression", "uncompressed").parquet(f"{path}/tokens")
+    tokenized(docs, tokenizer_json, end_id, special_as_text=special_as_text).write.option("compression", "uncompressed").parquet(f"{path}/tokens")
     tokens = spark.read.schema(TOKENS_TYPE).parquet(f"{path}/tokens")
     frequencies = frequency_table(token_counts(tokens))
     table = spark.createDataFrame([(frequencies.astype("<u4").tobytes(),)], "frequencies binary")

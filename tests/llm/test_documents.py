@@ -91,19 +91,22 @@ def test_token_files_round_trip(spark, texts, out_dir):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    texts = [*texts, " a  b \n c ", "a\x1c b", "x <|endoftext|> y", "tail  "]
+    texts = [*texts, " a  b \n c ", "a\x1c b", "x <|endoftext|> y", "<|endoftext|>", "a<|endoftext|>, b <|endoftext|>é  <|endoftext|>\n", "tail  "]
     docs = documents(spark, texts).unionByName(documents(spark, ["no id"]).withColumn("doc_id", F.lit(None).cast("long")))
-    with open(path) as f:
-        token_files.write_token_files(docs, f"{out_dir}/files", f.read(), 2, block_tokens=300, lanes=8)
-    rows = token_files.read_token_files(spark, f"{out_dir}/files").orderBy("start").collect()
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
-    start = 0
-    for row, (name, text) in zip(rows, [(None, "no id"), *enumerate(texts)], strict=True):
-        want = [*plain.encode(text or "", add_special_tokens=False).ids, 2]
-        assert (row["doc_id"], row["start"], row["n_tokens"]) == (name, start, len(want))
-        assert zlib.crc32(row["ids"]) == zlib.crc32(np.array(want, "<u4").tobytes())
-        start += len(want)
+    for how in ({}, {"special_as_text": True}):
+        files = f"{out_dir}/files{len(how)}"
+        with open(path) as f:
+            token_files.write_token_files(docs, files, f.read(), 2, block_tokens=300, lanes=8, **how)
+        rows = token_files.read_token_files(spark, files).orderBy("start").collect()
+        if how:
+            plain.encode_special_tokens = True
+        start = 0
+        for row, (name, text) in zip(rows, [(None, "no id"), *enumerate(texts)], strict=True):
+            want = [*plain.encode(text or "", add_special_tokens=False).ids, 2]
+            assert (row["doc_id"], row["start"], row["n_tokens"]) == (name, start, len(want))
+            assert zlib.crc32(row["ids"]) == zlib.crc32(np.array(want, "<u4").tobytes())
+            start += len(want)
 
 
 def test_empty_corpus_makes_empty_token_files(spark, out_dir):
