@@ -262,4 +262,7 @@ def one_of_each_group(docs: DataFrame, how: NearDuplicates = NearDuplicates()) -
     found = near_duplicates(docs, how).where("doc_id != component_id").select(F.col("doc_id").alias("__gone")).distinct()
     kept = docs.join(found, docs["doc_id"] == found["__gone"], "left_anti")
     again = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").limit(1).count()
-    return kept.dropDuplicates(["doc_id", "text"]) if again else kept
+    if not again:
+        return kept
+    own = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())  # keeps rows without an id apart
+    return kept.withColumn("__own", own).dropDuplicates(["doc_id", "text", "__own"]).drop("__own")

@@ -136,6 +136,11 @@ def test_groups_of_near_duplicates_equal_comparing_all_pairs(spark, texts):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_without_an_id_stay_beside_repeated_ids(spark):
+    docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (2, "c"), (None, "x"), (None, "x"), (None, None), (None, None)], "doc_id long, text string")
+    assert Counter(r["doc_id"] for r in near_duplicates.one_of_each_group(docs).collect()) == {1: 1, 2: 1, None: 4}
+
+
 def test_a_passage_in_many_long_texts_hides_no_link_between_short_ones(spark):
     rng = random.Random(4)
     passage = words(rng, 63, 10**6)
