@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recoup.llm import curriculum, decontamination, hash_ring, near_duplicates, queries, repetition
 from recoup.session import ensure_checkpoint_dir
@@ -35,8 +36,14 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def sharding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deal the documents over shards of equal counts."""
-    return hash_ring.assign_shards(docs, queries.SHARDS)
+    """Deal the documents over shards of equal counts, each in the order of training.
+
+    ``position`` grows along the files that mixing wrote, with gaps between files.
+    ``slot`` is a row's place on the ring and says nothing of training.
+    """
+    file = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("bigint")
+    placed = docs.withColumn("position", F.shiftleft(file, 40) + F.col("_metadata.row_index"))
+    return hash_ring.assign_shards(placed, queries.SHARDS, ties=["position"]).orderBy("shard", "position")
 
 
 STAGES = [

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from recoup.llm import curriculum, decontamination, hash_ring, language_filters, licence_texts, licences, near_duplicates, quality_model, repetition, token_files
 
 SCHEMA = "doc_id long, text string, source string, found string, shard string, mix string, licence string"
@@ -192,6 +193,19 @@ def test_mix_meets_targets_and_follows_the_schedule(spark):
     assert curriculum.mix_sources(docs.limit(0), F.lit(1)).count() == 0
 
 
+def test_shards_keep_the_order_of_training(spark, out_dir):
+    rng = random.Random(6)
+    docs = documents(spark, [words(rng, rng.randrange(1, 30)) for _ in range(300)])
+    corpus_pipeline.source_mixing(spark, docs, "").write.parquet(f"{out_dir}/mixed")
+    corpus_pipeline.sharding(spark, spark.read.parquet(f"{out_dir}/mixed"), "").write.parquet(f"{out_dir}/shards")
+    rows = spark.read.parquet(f"{out_dir}/shards").select("doc_id", "shard", "position", "_metadata.file_name", "_metadata.row_index").collect()
+    moments = {r["doc_id"]: r["mix"]["moments"] for r in corpus_pipeline.queries.mixed(docs).collect()}
+    trained = [r["doc_id"] for r in sorted(rows, key=lambda r: r["position"])]
+    assert trained == [i for _, i in sorted((t, i) for i, due in moments.items() for t in due)]
+    stored = [(r["shard"], r["position"]) for r in sorted(rows, key=lambda r: (r["file_name"], r["row_index"]))]
+    assert stored == sorted(stored) and len({s for s, _ in stored}) == 8
+
+
 def test_licence_copies_match_as_a_whole(spark):
     mit = licence_texts.TEXTS["MIT"]
     texts = [f"Copyright (c) 2020 Someone\n{mit}".upper(), mit.replace("\n", "  ").replace(",", ""), f"{mit} more", None, "", "© 2021", "MIT"]
