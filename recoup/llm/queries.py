@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import os
 import uuid
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recoup.llm import curriculum, decontamination, hash_ring, language_filters, near_duplicates, quality_model, repetition, token_files
+from recoup.llm import curriculum, decontamination, hash_ring, language_filters, merkle, near_duplicates, quality_model, repetition, token_files
 from recoup.llm.text import held_out_expression
 from recoup.session import ensure_checkpoint_dir
 
@@ -104,3 +105,21 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "source", curriculum.word_count().alias("n_words"))
     found = mixed(docs, F.col("n_words")).select("doc_id", "mix.size", "mix.source_size", "mix.target", "mix.taken", "mix.moments")
     return found.orderBy(F.get("moments", F.lit(0)).asc_nulls_last(), "doc_id")
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's proof in the corpus manifest, tried on copies of which one in seven was changed on the way."""
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = table(spark, data_dir, "documents").select(*fields, (F.col("n_chars") + 1).alias("changed"))
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    received = F.when(changed, merkle.leaf("doc_id", "source", "lang", "changed", "text"))
+    digest = merkle.leaf(*fields)
+    manifest = merkle.build_manifest(docs, digest, "lang", ["doc_id"], {"doc_id": F.col("doc_id"), "received": received})
+    leaves = manifest.leaves.withColumn("received", F.coalesce("received", "digest"))
+    found = merkle.proofs(replace(manifest, leaves=leaves), "received")
+    text = lambda c: F.lower(F.hex(c))
+    return found.select(
+        "doc_id", text("digest").alias("leaf"), text("subroot").alias("subroot"), text("root").alias("root"),
+        F.sha2(text("siblings"), 256).alias("proof_sha256"), text("folded_root").alias("folded_root"),
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
