@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recoup.llm import curriculum, decontamination, hash_ring, language_filters, merkle, near_duplicates, quality_model, repetition, token_files
+from recoup.llm import collocations, curriculum, decontamination, hash_ring, language_filters, merkle, near_duplicates, quality_model, repetition, token_files
 from recoup.llm.text import held_out_expression
 from recoup.session import ensure_checkpoint_dir
 
@@ -123,3 +123,8 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(text("siblings"), 256).alias("proof_sha256"), text("folded_root").alias("folded_root"),
         (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words occur together most beyond chance."""
+    return collocations.collocations(table(spark, data_dir, "documents"))

@@ -115,6 +115,15 @@ def word_hashes(words: Words) -> np.ndarray:
     return mix(np.add.reduceat(terms, at) + lengths.astype(np.uint64))
 
 
+def strings(words: Words, which: np.ndarray) -> pa.Array:
+    """The words of the given numbers, as text."""
+    lengths = words.ends[which] - words.starts[which]
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    spans = np.arange(offsets[-1]) + np.repeat(words.starts[which] - offsets[:-1], lengths)
+    data = pa.py_buffer(np.ascontiguousarray(words.data[spans]))
+    return pa.LargeStringArray.from_buffers(len(which), pa.py_buffer(offsets.astype(np.int64)), data).cast(pa.string())
+
+
 def shingles(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words of each text, and where each text's begin.
 
