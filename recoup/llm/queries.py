@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recoup.llm import collocations, curriculum, decontamination, hash_ring, language_filters, merkle, near_duplicates, quality_model, repetition, token_files
+from recoup.llm import class_model, collocations, curriculum, decontamination, hash_ring, language_filters, merkle, near_duplicates, quality_model, repetition, token_files
 from recoup.llm.text import held_out_expression
 from recoup.session import ensure_checkpoint_dir
 
@@ -128,3 +128,17 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 phrases of each language whose words occur together most beyond chance."""
     return collocations.collocations(table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a class model learned from nine documents in ten."""
+    held_out = F.expr(held_out_expression("doc_id", 10))
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    how = class_model.ClassTraining()
+    learned = docs.where("not coalesce(held_out, false)")
+    ensure_checkpoint_dir(spark)
+    counts = class_model.token_counts(learned.select("text"), how.endings).checkpoint()
+    model = class_model.fit_classes(learned, counts, how)
+    scored = class_model.score_texts(docs, model, counts)
+    tokens = F.lit(model.tokens).cast("bigint").alias("train_tokens")
+    return scored.select("doc_id", "held_out", "lm.n_tokens", "lm.n_known", tokens, "lm.base_score", "lm.score")
