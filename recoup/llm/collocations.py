@@ -6,22 +6,24 @@ words less than, equal to and greater than a pivot. The equal part holds all suf
 begin with one phrase, so its size is the phrase's count; it is split further by the next
 word. A part of fewer than the wanted number of suffixes is abandoned unsorted.
 
-Two things keep the suffixes few and the tasks even. A suffix ends before the first word
-that is too rare for any phrase, known from a bitmap of fixed size; and equal suffixes of a
-batch of texts travel as one row. A phrase that lies across two tasks' ranges touches an end of both,
-is never abandoned there, and its parts are added up.
+Words and pairs of words are counted first. A suffix ends where its next pair is too rare for
+any phrase, known from a bitmap of fixed size, and equal suffixes of a batch of texts are one.
+Ranges are cut anywhere, also among suffixes that begin with one very common phrase. A phrase
+that lies across two ranges touches an end of both, is never abandoned there, and its parts
+are added up.
+
+Counts and suffixes travel packed, many to a row, as rows of their own would cost far more than
+the work on them.
 """
 
 from __future__ import annotations
 
 import hashlib
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -31,7 +33,7 @@ from recoup.session import ensure_checkpoint_dir
 
 _ENDS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 _IN_WORD = ~_ENDS & ~np.isin(np.arange(256), [0x20, 0x09])
-#: Bits of the map of frequent words, of which Spark makes rows of 2 ** 15.
+#: Bits of the map of frequent words and pairs.
 MAP_BITS = 1 << 25
 
 
@@ -40,7 +42,7 @@ class Collocations:
     """Phrases of 2 to ``words`` words that occur ``least`` times or more.
 
     One is left out if a longer phrase around it has ``absorbed`` percent of its count.
-    ``rows``: suffixes that one task sorts, about.
+    ``rows``: suffixes in one range, about. The driver keeps 20 sampled suffixes for each range.
     """
 
     words: int = 5
@@ -50,6 +52,18 @@ class Collocations:
     rows: int = 500_000
 
 
+def _joined(words: tx.Words) -> np.ndarray:
+    """Whether each word but the last lies in one piece of text with the next."""
+    ends = np.concatenate([[0], np.cumsum(_ENDS[words.data], dtype=np.int32)])
+    text = np.repeat(np.arange(len(words.counts)), words.counts)
+    return (text[1:] == text[:-1]) & (ends[words.starts[1:]] == ends[words.ends[:-1]])
+
+
+def _pairs(keys: np.ndarray) -> np.ndarray:
+    """A hash of every word with the next."""
+    return tx.mix(keys[:-1] * np.uint64(3) + keys[1:])
+
+
 def _seed(lang: str) -> int:
     return int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "big")
 
@@ -65,60 +79,112 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tx.Words, np.nda
             yield words, lang, langs.dictionary, tx.mix(tx.word_hashes(words) ^ seeds[lang])
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``lang``, ``word``, ``key`` (a hash of both) and ``a``, the word's count. ``docs``: ``lang``, ``text``."""
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of ``values`` cut at ``bounds``, an element more than there are parts."""
+    offsets = (bounds * values.dtype.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, lang, langs, keys in _words(batches):
-            keys, which, counts = np.unique(keys, return_index=True, return_counts=True)
-            columns = [langs.take(pa.array(lang[which])), tx.strings(words, which), pa.array(keys.view(np.int64)), pa.array(counts)]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "word", "key", "n"])
 
-    found = docs.mapInArrow(run, "lang string, word string, key bigint, n bigint")
-    return found.groupBy("lang", "word").agg(F.first("key").alias("key"), F.sum("n").alias("a"))
+def _joint(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _chains(keys: np.ndarray, joined: np.ndarray, size: int) -> np.ndarray:
+    """Row k: the word k places on from each word, 0 if some pair on the way is not ``joined``."""
+    found = np.zeros((size, len(keys)), np.uint64)
+    found[0] = keys
+    there = np.ones(len(keys), bool)
+    for k in range(1, min(size, len(keys))):
+        there = there[:-1] & joined[k - 1 :]
+        found[k, : len(keys) - k] = np.where(there, keys[k:], np.uint64(0))
+    return found
 
 
-def _bitmap(keys: DataFrame) -> np.ndarray:
-    """A map of ``MAP_BITS`` bits with that of every ``key`` set; at most 1,024 rows come to the driver."""
-    place = F.col("key").bitwiseAND(MAP_BITS - 1) + 1
-    rows = keys.groupBy(F.bitmap_bucket_number(place).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    found = np.zeros((MAP_BITS >> 15, 4096), np.uint8)
-    for row in rows.collect():
-        found[row["at"] - 1] = np.frombuffer(row["bits"], np.uint8)
-    return found.ravel()
+def _ordered(chains: np.ndarray) -> np.ndarray:
+    """Suffixes (columns) as byte strings that sort by their words."""
+    return np.ascontiguousarray(chains.T.astype(">u8")).view(f"S{8 * len(chains)}").ravel()
 
 
-def suffixes(docs: DataFrame, frequent: np.ndarray, size: int) -> DataFrame:
-    """Suffixes of two words or more, cut at ``size`` words, with their counts: ``lang``, ``w0``, ``w1`` ..., ``n``."""
-    names = [f"w{k}" for k in range(size)]
+def frequent_parts(docs: DataFrame, how: Collocations) -> DataFrame:
+    """Counts of all words, pairs of words and languages' words that reach ``how.least``, packed.
+
+    A row has ``keys``, ``counts`` and ``map``, a part of the bitmap of all keys. Rows of ``route`` -1 have a
+    sample of suffixes in ``keys``, from which their ranges are cut. ``docs``: ``lang``, ``text``.
+    """
+    bits = min((4 * docs.rdd.getNumPartitions()).bit_length(), 20)  # in proportion to the corpus
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, lang, langs, keys in _words(batches):
+            joined = _joined(words)
+            seeds = np.array([_seed(x) for x in langs.to_pylist()], np.uint64)
+            parts = [np.unique(keys, return_counts=True), np.unique(_pairs(keys)[joined], return_counts=True), (seeds, np.bincount(lang, minlength=len(langs)))]
+            every, n = (np.concatenate([p[k] for p in parts]) for k in (0, 1))
+            order = np.argsort(every)
+            every, n = every[order], n[order]
+            route = every >> np.uint64(64 - bits)
+            bounds = np.append(np.flatnonzero(np.append(True, route[1:] != route[:-1])), len(every)) if len(every) else np.zeros(1, np.int64)
+            routes = pa.array(route[bounds[:-1]].astype(np.int32))
+            yield pa.RecordBatch.from_arrays([routes, _packed(every, bounds), _packed(n.astype(np.int64), bounds)], ["route", "keys", "counts"])
+            step = max(1, how.rows // 20)
+            some = _chains(keys, joined, how.words)[:, int(keys[0]) % step :: step] if len(keys) else np.zeros((1, 0), np.uint64)
+            if some.size:
+                yield pa.RecordBatch.from_pydict({"route": pa.array([-1], pa.int32()), "keys": [some.T.tobytes()], "counts": [b""]})
+
+    def add(table: pa.Table) -> pa.Table:
+        route, keys = table["route"][0].as_py(), _joint(table["keys"], np.uint64)
+        if route < 0:
+            return pa.table({"route": table["route"].slice(0, 1), "keys": [keys.tobytes()], "counts": [b""], "map": [b""]})
+        order = np.argsort(keys)
+        keys, n = keys[order], _joint(table["counts"], np.int64)[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        n = np.add.reduceat(n, first)
+        keys, n = keys[first][n >= how.least], n[n >= how.least]
+        own = np.zeros(MAP_BITS >> bits, np.uint8)
+        own[_place(keys) % len(own)] = 1
+        return pa.table({"route": table["route"].slice(0, 1), "keys": [keys.tobytes()], "counts": [n.tobytes()], "map": [np.packbits(own).tobytes()]})
+
+    found = docs.mapInArrow(count, "route int, keys binary, counts binary")
+    return found.groupBy("route").applyInArrow(add, "route int, keys binary, counts binary, map binary")
+
+
+def _place(keys: np.ndarray) -> np.ndarray:
+    """The bit of each key in the map; keys of one route lie side by side."""
+    return (keys >> np.uint64(65 - MAP_BITS.bit_length())).astype(np.int64)
+
+
+def suffixes(docs: DataFrame, frequent: np.ndarray, ranges: np.ndarray, size: int) -> DataFrame:
+    """Suffixes that begin with a ``frequent`` pair, cut at ``size`` words, packed by range.
+
+    ``codes`` number a suffix's words among ``words``, from 1, with 0 for none; ``keys`` and ``langs`` are those of the words.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, lang, langs, keys in _words(batches):
-            place = keys & np.uint64(MAP_BITS - 1)
-            known = (frequent[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            ends = np.concatenate([[0], np.cumsum(_ENDS[words.data])])
-            text = np.repeat(np.arange(len(words.counts)), words.counts)
-            joined = (text[1:] == text[:-1]) & (ends[words.starts[1:]] == ends[words.ends[:-1]])
-            n = len(known)
-            inside = np.zeros((size, n + size), bool)
-            inside[0, :n] = known
-            for k in range(1, size):
-                inside[k, : n - k] = inside[k - 1, : n - k] & joined[k - 1 :] & known[k:]
-            at = np.flatnonzero(inside[1, :n]) if size > 1 else np.zeros(0, np.int64)
-            value = np.zeros(len(at), np.uint64)
-            for k in range(size):
-                value = tx.mix(value + np.where(inside[k, at], keys[np.minimum(at + k, n - 1)], np.uint64(0)) + np.uint64(1))
-            _, which, counts = np.unique(value, return_index=True, return_counts=True)
+            place = _place(_pairs(keys))
+            known = (frequent[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1 == 1
+            chains = _chains(keys, known & _joined(words), size)
+            at = np.flatnonzero(chains[1]) if size > 1 and len(keys) else np.zeros(0, np.int64)
+            if not len(at):
+                continue
+            found, which, counts = np.unique(_ordered(chains[:, at]), return_index=True, return_counts=True)
             at = at[which]
-            columns = [langs.take(pa.array(lang[at]))]
-            _, own, number = np.unique(keys, return_index=True, return_inverse=True)
-            vocabulary = tx.strings(words, own)
-            for k in range(size):
-                gone = ~inside[k, at]
-                columns.append(vocabulary.take(pa.array(number[np.minimum(at + k, n - 1)], mask=gone)))
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(counts)], ["lang", *names, "n"])
-
-    return docs.mapInArrow(run, "lang string, " + "".join(f"{c} string, " for c in names) + "n bigint")
+            route = np.searchsorted(ranges, found, side="right")
+            bounds = np.append(np.flatnonzero(np.append(True, route[1:] != route[:-1])), len(at))
+            for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+                own = chains[:, at[a:b]]
+                used, codes = np.unique(own, return_inverse=True)
+                there = own.ravel() > 0
+                where = np.zeros(len(used), np.int64)
+                where[codes.ravel()[there]] = (at[a:b] + np.arange(size)[:, None]).ravel()[there]
+                none = int(used[0] == 0)
+                where = where[none:]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([route[a]], pa.int32()), pa.array([used[none:].tobytes()]),
+                    pa.array([(codes.reshape(size, -1) + 1 - none).astype(np.int32).tobytes()]), pa.array([counts[a:b].tobytes()]),
+                    pa.ListArray.from_arrays([0, len(where)], tx.strings(words, where)), pa.ListArray.from_arrays([0, len(where)], langs.take(pa.array(lang[where]))),
+                ], ["route", "keys", "codes", "counts", "words", "langs"])
+
+    return docs.mapInArrow(run, "route int, keys binary, codes binary, counts binary, words array<string>, langs array<string>")
 
 
 def frequent_prefixes(codes: np.ndarray, counts: np.ndarray, least: int, ends: np.ndarray) -> list[tuple[int, int, int]]:
@@ -157,38 +223,56 @@ def _outermost(codes: np.ndarray) -> np.ndarray:
 
 
 def phrase_counts(found: DataFrame, how: Collocations) -> DataFrame:
-    """``lang``, ``words`` and ``a`` of all phrases of two words or more that begin ``how.least`` suffixes."""
-    names = ["lang", *[f"w{k}" for k in range(how.words)]]
+    """``lang``, ``words``, their ``keys``, and the count ``a`` of all phrases that begin ``how.least`` of the ``suffixes``."""
+
+    def run(table: pa.Table) -> pa.Table:
+        keys = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
+        used, which = np.unique(np.concatenate(keys), return_index=True)
+        codes = []
+        for own, packed in zip(keys, table["codes"].to_pylist(), strict=True):
+            number = np.append(-1, np.searchsorted(used, own)).astype(np.int32)
+            codes.append(number[np.frombuffer(packed, np.int32).reshape(how.words, -1)])
+        codes = np.concatenate(codes, axis=1)
+        prefixes = frequent_prefixes(codes, _joint(table["counts"], np.int64), how.least, _outermost(codes))
+        prefixes = [p for p in prefixes if p[1] > 1]
+        names = [pa.concat_arrays([c.values for c in table[n].chunks]).take(pa.array(which)).to_pylist() for n in ("words", "langs")]
+        rows = [codes[:depth, row] for row, depth, _ in prefixes]
+        return pa.table({
+            "lang": pa.array([names[1][r[0]] for r in rows], pa.string()), "words": pa.array([[names[0][c] for c in r] for r in rows], pa.list_(pa.string())),
+            "keys": pa.array([used[r].view(np.int64) for r in rows], pa.list_(pa.int64())), "n": pa.array([p[2] for p in prefixes], pa.int64()),
+        })
+
+    parts = found.groupBy("route").applyInArrow(run, "lang string, words array<string>, keys array<bigint>, n bigint")
+    return parts.groupBy("lang", "words", "keys").agg(F.sum("n").alias("a")).where(F.col("a") >= how.least)
+
+
+def named_counts(counts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """``lang``, ``word`` and ``a`` of the words of all ``phrases``; for a null word, of all words of the language."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [b for b in batches if b.num_rows]
-        if not held:
-            return
-        table = pa.Table.from_batches(held)
-        values = pc.unique(pa.chunked_array([c for n in names for c in table[n].chunks]).drop_null())
-        values = values.take(pc.sort_indices(values))
-        codes = np.stack([np.asarray(pc.fill_null(pc.index_in(table[n], values), -1), np.int32) for n in names])
-        prefixes = frequent_prefixes(codes, table["n"].to_numpy(), how.least, _outermost(codes))
-        prefixes = [p for p in prefixes if p[1] > 2]
-        phrases = [values.take(pa.array(codes[1:depth, row])).to_pylist() for row, depth, _ in prefixes]
-        langs = values.take(pa.array(codes[0, [p[0] for p in prefixes]], pa.int32()))
-        columns = [langs, pa.array(phrases, pa.list_(pa.string())), pa.array([p[2] for p in prefixes], pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, ["lang", "words", "n"])
-
-    tasks = max(1, -(-found.count() // how.rows))
-    parts = found.repartitionByRange(tasks, *names).mapInArrow(run, "lang string, words array<string>, n bigint")
-    return parts.groupBy("lang", "words").agg(F.sum("n").alias("a")).where(F.col("a") >= how.least)
+        for batch in batches:
+            for keys, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(keys, np.int64)), pa.array(np.frombuffer(n, np.int64))], ["key", "a"])
+
+    @F.arrow_udf("bigint")
+    def seed(langs: pa.Array) -> pa.Array:
+        return pa.array(np.array([_seed(x) for x in langs.to_pylist()], np.uint64).view(np.int64))
+
+    single = phrases.select("lang", F.explode(F.arrays_zip("keys", "words")).alias("x")).select("lang", F.col("x.words").alias("word"), F.col("x.keys").alias("key"))
+    whole = phrases.select("lang").distinct().select("lang", F.lit(None).cast("string").alias("word"), seed("lang").alias("key"))
+    every = counts.where("route >= 0").select("keys", "counts").mapInArrow(run, "key bigint, a bigint")
+    return single.distinct().unionByName(whole).join(every, "key").select("lang", "word", "a")
 
 
 def scored_phrases(words: DataFrame, phrases: DataFrame, how: Collocations) -> DataFrame:
     """The best phrases of each language with their score at the weakest cut.
 
-    ``words``: ``lang``, ``word``, ``a`` of all words; ``phrases``: those of ``phrase_counts``.
+    ``words``: those of ``named_counts``; ``phrases``: those of ``phrase_counts``.
     """
     text = lambda x: F.array_join(x, " ")
     exact = lambda x: F.col(x).cast("decimal(19,0)")
-    total = words.groupBy("lang").agg(F.sum("a").alias("n"))
-    known = words.where(F.col("a") >= how.least).select("lang", F.col("word").alias("phrase"), "a")
+    total = words.where("word is null").select("lang", F.col("a").alias("n"))
+    known = words.where("word is not null").select("lang", F.col("word").alias("phrase"), "a")
     known = known.unionByName(phrases.select("lang", text("words").alias("phrase"), "a"))
 
     k, size = F.col("k"), F.size("words")
@@ -219,11 +303,15 @@ def collocations(docs: DataFrame, how: Collocations = Collocations(), lang: str
     independent, at the cut where this is least, rounded down. A null language is
     ``und``; null and empty texts have no words; repeated rows count again.
     """
-    root = ensure_checkpoint_dir(docs.sparkSession).rstrip("/")
+    ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    words = word_counts(texts).checkpoint()
-    frequent = _bitmap(words.where(F.col("a") >= how.least))
-    path = f"{root}/suffixes-{uuid.uuid4().hex}"
-    suffixes(texts, frequent, how.words).write.parquet(path)
-    phrases = phrase_counts(docs.sparkSession.read.parquet(path), how).checkpoint()
-    return scored_phrases(words, phrases, how)
+    counts = frequent_parts(texts, how).checkpoint()
+    frequent = np.zeros(MAP_BITS // 8, np.uint8)
+    for row in counts.where("route >= 0").select("route", "map").collect():  # together no more than the bitmap
+        part = np.frombuffer(row["map"], np.uint8)
+        frequent[row["route"] * len(part) :][: len(part)] = part
+    sample = [np.frombuffer(r["keys"], np.uint64).reshape(-1, how.words).T for r in counts.where("route < 0").select("keys").collect()]
+    ranges = np.unique(np.sort(_ordered(sample[0]))[::20]) if sample else np.zeros(0, f"S{8 * how.words}")
+    found = suffixes(texts, frequent, ranges, how.words)
+    phrases = phrase_counts(found, how).checkpoint()
+    return scored_phrases(named_counts(counts, phrases), phrases, how)

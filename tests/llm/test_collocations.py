@@ -54,7 +54,7 @@ def test_phrases_equal_plain_counting(spark, rows):
 
 def test_scores_need_more_than_64_bits(spark):
     big = 10**15
-    words = spark.createDataFrame([("x", "a", 2 * big), ("x", "b", 3 * big), ("x", "c", 995 * big)], "lang string, word string, a long")
+    words = spark.createDataFrame([("x", "a", 2 * big), ("x", "b", 3 * big), ("x", None, 1000 * big)], "lang string, word string, a long")
     phrases = spark.createDataFrame([("x", ["a", "b"], big)], "lang string, words array<string>, a long")
     row = collocations.scored_phrases(words, phrases, Collocations()).first()
     assert row["score"] == 1000 * big * (1000 * big) // (2 * big * 3 * big)
