@@ -79,14 +79,23 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tx.Words, np.nda
             yield words, lang, langs.dictionary, tx.mix(tx.word_hashes(words) ^ seeds[lang])
 
 
-def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The bytes of ``values`` cut at ``bounds``, an element more than there are parts."""
-    offsets = (bounds * values.dtype.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+def _pack(values: np.ndarray) -> bytes:
+    """Values byte by byte, all lowest bytes first, so that those that are 0 take no room once compressed."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.dtype.itemsize).T).tobytes()
+
+
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
 def _joint(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+    return np.concatenate([_unpack(x, kind) for x in column.to_pylist()])
+
+
+def _rising(column: pa.ChunkedArray) -> np.ndarray:
+    """Sorted keys that were packed as steps."""
+    return np.concatenate([np.cumsum(_unpack(x, np.uint64), dtype=np.uint64) for x in column.to_pylist()])
 
 
 def _chains(keys: np.ndarray, joined: np.ndarray, size: int) -> np.ndarray:
@@ -124,16 +133,19 @@ def frequent_parts(docs: DataFrame, how: Collocations) -> DataFrame:
             route = every >> np.uint64(64 - bits)
             bounds = np.append(np.flatnonzero(np.append(True, route[1:] != route[:-1])), len(every)) if len(every) else np.zeros(1, np.int64)
             routes = pa.array(route[bounds[:-1]].astype(np.int32))
-            yield pa.RecordBatch.from_arrays([routes, _packed(every, bounds), _packed(n.astype(np.int64), bounds)], ["route", "keys", "counts"])
+            spans = list(zip(bounds[:-1], bounds[1:], strict=True))
+            steps = [_pack(np.diff(every[a:b], prepend=np.uint64(0))) for a, b in spans]
+            counts = [_pack(n[a:b].astype(np.int64)) for a, b in spans]
+            yield pa.RecordBatch.from_arrays([routes, pa.array(steps, pa.binary()), pa.array(counts, pa.binary())], ["route", "keys", "counts"])
             step = max(1, how.rows // 20)
             some = _chains(keys, joined, how.words)[:, int(keys[0]) % step :: step] if len(keys) else np.zeros((1, 0), np.uint64)
             if some.size:
                 yield pa.RecordBatch.from_pydict({"route": pa.array([-1], pa.int32()), "keys": [some.T.tobytes()], "counts": [b""]})
 
     def add(table: pa.Table) -> pa.Table:
-        route, keys = table["route"][0].as_py(), _joint(table["keys"], np.uint64)
-        if route < 0:
-            return pa.table({"route": table["route"].slice(0, 1), "keys": [keys.tobytes()], "counts": [b""], "map": [b""]})
+        if table["route"][0].as_py() < 0:
+            return pa.table({"route": table["route"].slice(0, 1), "keys": [b"".join(table["keys"].to_pylist())], "counts": [b""], "map": [b""]})
+        keys = _rising(table["keys"])
         order = np.argsort(keys)
         keys, n = keys[order], _joint(table["counts"], np.int64)[order]
         first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
@@ -180,7 +192,7 @@ def suffixes(docs: DataFrame, frequent: np.ndarray, ranges: np.ndarray, size: in
                 where = where[none:]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([route[a]], pa.int32()), pa.array([used[none:].tobytes()]),
-                    pa.array([(codes.reshape(size, -1) + 1 - none).astype(np.int32).tobytes()]), pa.array([counts[a:b].tobytes()]),
+                    pa.array([_pack((codes.reshape(size, -1) + 1 - none).astype(np.int32).ravel())]), pa.array([_pack(counts[a:b])]),
                     pa.ListArray.from_arrays([0, len(where)], tx.strings(words, where)), pa.ListArray.from_arrays([0, len(where)], langs.take(pa.array(lang[where]))),
                 ], ["route", "keys", "codes", "counts", "words", "langs"])
 
@@ -231,7 +243,7 @@ def phrase_counts(found: DataFrame, how: Collocations) -> DataFrame:
         codes = []
         for own, packed in zip(keys, table["codes"].to_pylist(), strict=True):
             number = np.append(-1, np.searchsorted(used, own)).astype(np.int32)
-            codes.append(number[np.frombuffer(packed, np.int32).reshape(how.words, -1)])
+            codes.append(number[_unpack(packed, np.int32).reshape(how.words, -1)])
         codes = np.concatenate(codes, axis=1)
         prefixes = frequent_prefixes(codes, _joint(table["counts"], np.int64), how.least, _outermost(codes))
         prefixes = [p for p in prefixes if p[1] > 1]
