@@ -1,31 +1,23 @@
-"""Versioned output tables that are replaced whole and never left half-written.
-
-Each write goes to a new folder ``<root>/<table>[/<part>]/run=<run>/attempt=<id>``;
-only after the data is complete is a one-line commit record written under
-``<root>/_commits/<table>``. Readers take, per table part, the latest committed
-version, so a stopped write is simply never seen, an earlier version stays
-readable until the new one commits, and nothing is ever deleted. A rerun with
-the same run id finds its commit and reuses it, which is how jobs resume.
-Older versions remain on disk for audit; removing them is left to the operator.
+"""Output tables: ordinary partitioned Parquet tables that any Spark reader can use.
+
+A table is a folder ``<root>/<table>/<column>=<value>/...``. Writes replace whole partitions
+with Spark's dynamic partition overwrite: new files are written beside the table and take
+the old ones' place once all are complete. What no run has touched stays as it is.
+
+Next to the tables, ``_runs`` holds one small mark for each finished result, so that a job
+started again resumes after the last one.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
-import time
-import uuid
-from datetime import datetime, timezone
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-_COMMIT_SCHEMA = (
-    "table string, part string, run_id string, path string, committed_at string, "
-    "seq long, params string"
-)
-
 
 def run_id(*parts) -> str:
     """A stable id from the job's parameters and inputs; equal arguments give equal ids."""
@@ -38,138 +30,93 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _commits(self, table: str) -> list:
-        path = f"{self.root}/_commits/{table}"
+    def path(self, table: str, **part: str) -> str:
+        return "/".join([self.root, table, *[f"{k}={v}" for k, v in part.items()]])
+
+    def read(self, table: str, **part: str) -> DataFrame | None:
+        """A table, or one partition of it without the partition's columns; None if never written."""
+        return self._found(lambda: self.spark.read.parquet(self.path(table, **part)))
+
+    def _found(self, read: Callable[[], DataFrame]) -> DataFrame | None:
         try:
-            df = self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(path)
-            return df.collect()
-        except AnalysisException:
-            return []
-
-    def committed(self, table: str, run: str | None = None, part: str | None = None):
-        """Latest commit record of a table part, optionally of one run id."""
-        rows = [
-            r for r in self._commits(table)
-            if (part is None or r["part"] == part) and (run is None or r["run_id"] == run)
-        ]
-        return max(rows, key=lambda r: r["seq"]) if rows else None
-
-    def parts(self, table: str) -> dict:
-        latest: dict = {}
-        for r in self._commits(table):
-            if r["part"] not in latest or r["seq"] > latest[r["part"]]["seq"]:
-                latest[r["part"]] = r
-        return latest
-
-    def write(
-        self,
-        df: DataFrame,
-        table: str,
-        run: str,
-        part: str = "",
-        partition_by: list[str] | None = None,
-        params: dict | None = None,
-    ) -> str:
-        """Write ``df`` as a new version of ``table`` (or of one part of it) and commit it."""
-        folder = f"{self.root}/{table}" + (f"/{part}" if part else "")
-        path = f"{folder}/run={run}/attempt={uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        self._commit(table, part, run, path, json.dumps(params or {}, sort_keys=True, default=str))
-        return path
-
-    def _commit(self, table: str, part: str, run: str, path: str, params: str) -> None:
-        record = (table, part, run, path, datetime.now(timezone.utc).isoformat(), time.time_ns(), params)
-        (
-            self.spark.createDataFrame([record], _COMMIT_SCHEMA)
-            .coalesce(1)
-            .write.mode("errorifexists")
-            .json(f"{self.root}/_commits/{table}/{record[5]}-{uuid.uuid4().hex}")
-        )
-
-    def bucket_count(self, table: str) -> int:
-        """Hash buckets of a keyed table: those it was first written with, for a new one ``recoup.upsert.buckets``."""
-        known = [json.loads(r["params"] or "{}").get("buckets") for r in self._commits(table)]
-        return max((n for n in known if n), default=int(self.spark.conf.get("recoup.upsert.buckets", "32")))
-
-    def write_buckets(
-        self, df: DataFrame, table: str, run: str, bucket_col: str, buckets: list[int], params: dict | None = None
-    ) -> str:
-        """Write new versions of several bucket parts in one job and commit them together.
-
-        ``df`` holds the full new rows of exactly the listed buckets (``bucket_col``
-        is dropped from the stored rows). One commit file names every bucket, so
-        the new versions become visible together or not at all.
+            return read()
+        except AnalysisException as e:
+            # A folder without a data file is what Spark leaves of a table without rows.
+            if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
+
+    def finished(self, table: str, **part: str) -> str | None:
+        """The run whose result a partition holds; None if it is being replaced or was never written."""
+        mark = f"{self.root}/_runs/{table}/{'/'.join(part.values()) or 'all'}"
+        found = self._found(lambda: self.spark.read.schema("run string, params string").json(mark))
+        rows = found.collect() if found is not None else []
+        return rows[0]["run"] if rows else None
+
+    def _mark(self, table: str, part: dict[str, str], run: str | None, params: dict | None = None) -> None:
+        row = (run, json.dumps(params or {}, sort_keys=True, default=str))
+        mark = f"{self.root}/_runs/{table}/{'/'.join(part.values()) or 'all'}"
+        self.spark.createDataFrame([row], "run string, params string").coalesce(1).write.mode("overwrite").json(mark)
+
+    def _overwrite(self, rows: DataFrame, table: str, by: Sequence[str]) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*by).parquet(self.path(table))
+
+    def write_once(
+        self, build: Callable[[], DataFrame], table: str, run: str, by: Sequence[str] = (), params: dict | None = None, **part: str
+    ) -> DataFrame:
+        """The partition ``part`` as ``run`` computes it, and built only if it isn't there yet.
+
+        ``by`` partitions it further. Values of ``part`` are plain words or dates.
         """
-        path = f"{self.root}/{table}/run={run}/attempt={uuid.uuid4().hex}"
-        df.write.mode("errorifexists").partitionBy(bucket_col).parquet(path)
-        now, seq = datetime.now(timezone.utc).isoformat(), time.time_ns()
-        records = [
-            (table, bucket_part(b), run, f"{path}/{bucket_col}={b}", now, seq, json.dumps(params or {}))
-            for b in buckets
-        ]
-        (
-            self.spark.createDataFrame(records, _COMMIT_SCHEMA)
-            .coalesce(1)
-            .write.mode("errorifexists")
-            .json(f"{self.root}/_commits/{table}/{seq}-{uuid.uuid4().hex}")
-        )
-        return path
-
-    def publish(self, table: str, name: str) -> None:
-        """Let the catalog name ``name`` stand for the current version of an unpartitioned table.
-
-        A name that exists already is only pointed elsewhere; what it stood for stays on disk.
+        if self.finished(table, **part) != run:
+            self._mark(table, part, None)
+            seen = Observation()
+            rows = build().observe(seen, F.count(F.lit(1)).alias("n"))
+            if by:
+                # Inner partitions of the earlier result may have no successor, so all go at once.
+                rows.write.mode("overwrite").partitionBy(*by).parquet(self.path(table, **part))
+            else:
+                self._overwrite(rows.withColumns({k: F.lit(v) for k, v in part.items()}), table, list(part))
+            if not seen.get["n"]:  # an overwrite without rows replaces nothing
+                rows.limit(0).write.mode("overwrite").parquet(self.path(table, **part))
+            self._mark(table, part, run, params)
+        return self.read(table, **part)
+
+    def merge(self, rows: DataFrame, table: str, combine: Callable[[DataFrame], DataFrame], by: str, value: Column) -> None:
+        """Combine ``rows`` with the stored ones of the partitions that they fall in, and replace only those.
+
+        ``value`` computes the partition column ``by``. Merging the same rows again must change
+        nothing. The combined rows are staged first: if the run stops while partitions are
+        being replaced, the next merge of the table puts the staged ones in place before its own.
         """
-        path = self.committed(table)["path"]
+        staged = f"{self.root}/_staged/{table}"
+        if self.finished(table) == "staged":
+            self._put(table, staged, by)
+        new = rows.withColumn(by, value)
+        touched = [r[0] for r in new.select(by).distinct().collect()]  # one row for each partition
+        if not touched:
+            return
+        stored = self.read(table)
+        if stored is not None:
+            new = new.unionByName(stored.where(F.col(by).isin(touched)).select(*new.columns))
+        combine(new.drop(by)).withColumn(by, value).write.mode("overwrite").parquet(staged)
+        self._mark(table, {}, "staged")
+        self._put(table, staged, by)
+
+    def _put(self, table: str, staged: str, by: str) -> None:
+        self._overwrite(self.spark.read.parquet(staged), table, [by])
+        self._mark(table, {}, "done")
+
+    def publish(self, name: str, table: str, **part: str) -> None:
+        """Let the catalog name ``name`` stand for a partition; what it stood for stays on disk."""
+        path = self.path(table, **part)
         if self.spark.catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
             self.spark.catalog.refreshTable(name)
         else:
             self.spark.catalog.createTable(name, path=path, source="parquet")
 
-    def superseded(self, table: str) -> list[str]:
-        """Folders of versions that are no longer current, for an operator to archive or remove."""
-        current = {r["path"] for r in self.parts(table).values()}
-        return sorted({r["path"] for r in self._commits(table)} - current)
-
-    def read_parts(self, table: str, parts: list[str]) -> DataFrame | None:
-        """The current version of some parts of a table, or None if none was written."""
-        latest = self.parts(table)
-        paths = [latest[p]["path"] for p in sorted(parts) if p in latest]
-        return self.spark.read.parquet(*paths) if paths else None
-
-    def read(self, table: str, part: str | None = None) -> DataFrame | None:
-        """The current version of a table (every part's latest), or None if never written."""
-        if part is not None:
-            r = self.committed(table, part=part)
-            return None if r is None else self.spark.read.parquet(r["path"])
-        latest = self.parts(table)
-        if not latest:
-            return None
-        paths = [r["path"] for r in sorted(latest.values(), key=lambda r: r["part"])]
-        return self.spark.read.parquet(*paths)
-
-    def write_once(
-        self, df_fn, table: str, run: str, part: str = "", partition_by=None, params=None
-    ) -> DataFrame:
-        """Reuse the data of ``run`` if it was committed, else build and write it; either way it is current after."""
-        done = self.committed(table, run=run, part=part)
-        if done is None:
-            self.write(df_fn(), table, run, part=part, partition_by=partition_by, params=params)
-            done = self.committed(table, run=run, part=part)
-        elif self.committed(table, part=part)["run_id"] != run:
-            self._commit(table, part, run, done["path"], done["params"])
-        return self.spark.read.parquet(done["path"])
-
-
-def bucket_part(bucket: int) -> str:
-    """Part name of one hash bucket of a keyed table."""
-    return f"bucket={bucket:05d}"
-
 
 def stamp_params(**params) -> dict:
     return {k: (v.isoformat() if hasattr(v, "isoformat") else v) for k, v in params.items()}
-

@@ -11,6 +11,7 @@ import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -103,8 +104,8 @@ def read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
     return raw.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
 
 
-def check_files(spark: SparkSession, path: str, name: str) -> None:
-    """Check the schema of every single file of a table, where Spark looks at one file only.
+def check_files(spark: SparkSession, paths: dict[str, str]) -> None:
+    """Check the schema of every single file of some tables, where Spark looks at one file of each only.
 
     Tasks read the files' footers with pyarrow, which must be able to open the storage;
     one row for each distinct schema comes back.
@@ -113,18 +114,19 @@ def check_files(spark: SparkSession, path: str, name: str) -> None:
     def footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for uri in batch.column(0).to_pylist():
+            for uri in batch.column(1).to_pylist():
                 uri = re.sub("^file:/+", "file:///", re.sub("^s3[an]:", "s3:", uri))
                 system, place = pa.fs.FileSystem.from_uri(uri)
                 with system.open_input_file(unquote(place)) as file:
                     schema = pq.read_metadata(file).schema.to_arrow_schema()
                 found.append(from_arrow_schema(schema, prefer_timestamp_ntz=True).json())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string())], ["path", "found"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], ["name", "path", "found"])
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    schemas = files.load(path).select("path").mapInArrow(footers, "path string, found string")
-    for row in schemas.groupBy("found").agg(F.min("path").alias("path")).collect():
-        check_schema(f"{name} ({row['path']})", T.StructType.fromJson(json.loads(row["found"])), SCHEMAS[name])
+    listed = [files.load(path).select(F.lit(name).alias("name"), "path") for name, path in paths.items()]
+    schemas = reduce(DataFrame.unionByName, listed).mapInArrow(footers, "name string, path string, found string")
+    for row in schemas.groupBy("name", "found").agg(F.min("path").alias("path")).collect():
+        check_schema(f"{row['name']} ({row['path']})", T.StructType.fromJson(json.loads(row["found"])), SCHEMAS[row["name"]])
 
 
 @dataclass

@@ -8,6 +8,7 @@ what has arrived and stops; started again it continues where it stopped.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,6 @@ from recoup.operators import sales
 from recoup.plans.store import TableStore, run_id
 from recoup.session import output_root
 from recoup.sources.tables import SCHEMAS, Sources
-from recoup.streaming.sinks import upsert
 
 PAIR = ["location_id", "pack_id"]
 
@@ -30,11 +30,38 @@ def _folder(spark: SparkSession, output_dir: str | None, job: str, data_dir: str
 
 
 def line_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """``transaction_lines`` of a folder, single files or folders of files, as an unbounded stream."""
+    """``transaction_lines`` of a folder, one file or a folder of load files, as an unbounded stream."""
     reader = spark.readStream.schema(SCHEMAS["transaction_lines"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{data_dir.rstrip('/')}/transaction_lines*.parquet")
+    # A pattern, as a stream reads no single file by its plain name; it matches nothing else.
+    return reader.parquet(f"{data_dir.rstrip('/')}/transaction_lines.parque[t]")
+
+
+def _into(store: TableStore, table: str, combine: Callable[[DataFrame], DataFrame], by: str, value) -> Callable[[DataFrame, int], None]:
+    """A sink that merges each micro-batch into a stored table; one that comes again changes nothing."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("batch", F.lit(batch_id).cast("bigint")).persist()
+        store.merge(batch, table, combine, by, value)
+        batch.unpersist()
+
+    return write
+
+
+def _latest(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Of each key (nulls equal) the row of its latest micro-batch."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        rest = [c for c in rows.columns if c not in keys]
+        return rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch").alias("row")).select(*keys, "row.*")
+
+    return combine
+
+
+def _spread(keys: list[str], parts: int = 32):
+    """Partition of a row by its key."""
+    return F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")
 
 
 def _run(writer, once: bool):
@@ -59,8 +86,9 @@ def stream_transaction_ingest(
     folder = _folder(spark, output_dir, "ingest", data_dir)
     lines = line_stream(spark, data_dir, files_per_batch)
     valid = F.col("delivery_id").isNotNull() & F.col("sku").isNotNull() & F.col("ship_date").isNotNull()
-    store, keys = TableStore(spark, folder), ["line_id", "loaded_at"]
+    store = TableStore(spark, folder)
     load_day = F.datediff("loaded_at", F.lit("1970-01-01").cast("date"))
+    once_each = lambda rows: rows.dropDuplicates(["line_id", "loaded_at"])
     rejected = lines.where(~valid).withColumn(
         "reason",
         F.concat_ws(",",
@@ -71,7 +99,7 @@ def stream_transaction_ingest(
     _run(rejected.writeStream.format("parquet").option("checkpointLocation", f"{folder}/_checkpoint_quarantine")
          .option("path", f"{folder}/quarantine"), once)
     _run(lines.where(valid).writeStream.option("checkpointLocation", f"{folder}/_checkpoint_accepted")
-         .foreachBatch(lambda df, bid: upsert(store, "accepted", df.dropDuplicates(keys), keys, bid, load_day)), once)
+         .foreachBatch(_into(store, "accepted", once_each, "load_day", load_day)), once)
     return _stored(store, "accepted", SCHEMAS["transaction_lines"])
 
 
@@ -102,7 +130,7 @@ def stream_location_sales(
     _run(
         agg.writeStream.outputMode("update")
         .option("checkpointLocation", f"{folder}/_checkpoint")
-        .foreachBatch(lambda df, bid: upsert(store, "location_sales", df, ["location_id"], bid)),
+        .foreachBatch(_into(store, "location_sales", _latest(["location_id"]), "part", _spread(["location_id"]))),
         once,
     )
     return _stored(store, "location_sales", agg.schema)
@@ -112,84 +140,37 @@ def stream_pair_trailing_metrics(
     spark, data_dir, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None, once: bool = True,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Running trailing metrics per pair.
-
-    Distinct order counts need the per-(pair, order) rows, and a streaming
-    aggregation over them would keep one state entry per order ever seen. The
-    query is stateless instead: each micro-batch sums its own lines per
-    (pair, order), combines them with the stored rows of the orders it touched
-    (sums add, dates take min and max, window flags OR), upserts those orders,
-    then recomputes only the touched pairs and upserts them into the pair sink.
-    A replayed batch finds its commits and is skipped, so nothing is added twice.
+    """Running trailing metrics per pair, kept as state of two streams.
+
+    One keeps each pair's sums and dates. The other remembers which orders were seen in
+    which window and counts each once, however its lines are spread over files. Spark's
+    state store holds both and saves only what a micro-batch changes; the stored tables have a
+    row for each pair, not for each order.
     """
     cfg = WinbackConfig(as_of=as_of)
     folder = _folder(spark, output_dir, f"pair_metrics-{as_of}", data_dir)
     store = TableStore(spark, folder)
     s = Sources(spark, data_dir)
-    lines = sales.lookback_sales_lines(line_stream(spark, data_dir, files_per_batch), s.deliveries, s.sku_packs, cfg)
-    d = cfg.as_of
-    windows = {
-        "15m": F.col("ship_date").between(F.lit(cfg.lookback_start), F.lit(d)),
-        "3m": F.col("ship_date").between(F.lit(cfg.recent_start), F.lit(d)),
-        "1m": F.col("ship_date").between(F.lit(cfg.short_start), F.lit(d)),
-    }
+    lines = lambda: sales.lookback_sales_lines(line_stream(spark, data_dir, files_per_batch), s.deliveries, s.sku_packs, cfg)
+    starts = {"15m": cfg.lookback_start, "3m": cfg.recent_start, "1m": cfg.short_start}
+    inside = {w: F.col("ship_date").between(F.lit(start), F.lit(cfg.as_of)) for w, start in starts.items()}
     zero_money, zero_qty = F.lit(0).cast("decimal(23,2)"), F.lit(0).cast("bigint")
-    aggs = [F.min("ship_date").alias("first_sale"), F.max("ship_date").alias("last_sale")]
-    for w, cond in windows.items():
-        aggs += [
-            F.sum(F.when(cond, F.col("net_sales")).otherwise(zero_money)).cast("decimal(23,2)").alias(f"rev_{w}"),
-            F.sum(F.when(cond, F.col("quantity").cast("bigint")).otherwise(zero_qty)).alias(f"qty_{w}"),
-            F.max(cond).alias(f"in_{w}"),
-        ]
-    order_keys = PAIR + ["order_id"]
-
-    def roll_up(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.groupBy(*order_keys).agg(*aggs)
-        stored = store.read("pair_orders")
-        if stored is not None:
-            cond = [stored[k].eqNullSafe(fresh[k]) for k in order_keys]
-            fresh = _combine_orders(
-                stored.join(fresh.select(*order_keys), cond, "left_semi").unionByName(fresh)
-            )
-        upsert(store, "pair_orders", fresh, order_keys, batch_id)
-        orders = store.read("pair_orders")
-        if orders is None:  # no line of the lookback has arrived yet
-            return
-        touched = batch.select(*PAIR).distinct()
-        cond = [orders[k].eqNullSafe(touched[k]) for k in PAIR]
-        rows = _pair_rows(orders.join(touched, cond, "left_semi"))
-        upsert(store, "pair_metrics", rows, PAIR, batch_id)
-
-    _run(
-        lines.writeStream.option("checkpointLocation", f"{folder}/_checkpoint").foreachBatch(roll_up),
-        once,
+    money = {f"rev_{w}": F.sum(F.when(c, F.col("net_sales")).otherwise(zero_money)).cast("decimal(23,2)") for w, c in inside.items()}
+    units = {f"qty_{w}": F.sum(F.when(c, F.col("quantity").cast("bigint")).otherwise(zero_qty)) for w, c in inside.items()}
+    sums = lines().groupBy(*PAIR).agg(
+        F.min("ship_date").alias("first_sale"), F.max("ship_date").alias("last_sale"), *[v.alias(k) for k, v in (money | units).items()]
     )
-    return _stored(store, "pair_metrics", _pair_rows(_combine_orders(lines.groupBy(*order_keys).agg(*aggs))).schema)
-
-
-def _combine_orders(parts: DataFrame) -> DataFrame:
-    """Merge partial (pair, order) rows: sums add, dates take min and max, flags OR."""
-    aggs = [F.min("first_sale").alias("first_sale"), F.max("last_sale").alias("last_sale")]
-    for w in ("15m", "3m", "1m"):
-        aggs += [
-            F.sum(f"rev_{w}").cast("decimal(23,2)").alias(f"rev_{w}"),
-            F.sum(f"qty_{w}").cast("bigint").alias(f"qty_{w}"),
-            F.max(f"in_{w}").alias(f"in_{w}"),
-        ]
-    return parts.groupBy(*PAIR, "order_id").agg(*aggs)
-
-
-def _pair_rows(orders: DataFrame) -> DataFrame:
-    has_order = F.col("order_id").isNotNull()
-    aggs = [F.min("first_sale").alias("first_sale"), F.max("last_sale").alias("last_sale")]
-    for w in ("15m", "3m", "1m"):
-        aggs.append(F.sum(f"rev_{w}").cast("decimal(23,2)").alias(f"rev_{w}"))
-    for w in ("15m", "3m", "1m"):
-        aggs.append(F.sum(f"qty_{w}").cast("bigint").alias(f"qty_{w}"))
-    for w in ("15m", "3m", "1m"):
-        aggs.append(F.count(F.when(has_order & F.col(f"in_{w}"), 1)).alias(f"orders_{w}"))
-    return (
-        orders.groupBy(*PAIR).agg(*aggs)
-        .withColumn("span_days", F.datediff("last_sale", "first_sale").cast("int"))
-        .select(*sales.TRAILING_COLUMNS)
+    windows = F.explode(F.array_compact(F.array(*[F.when(c, F.lit(w)) for w, c in inside.items()])))
+    orders = lines().where("order_id is not null").select(*PAIR, "order_id", windows.alias("window"))
+    counts = orders.dropDuplicates().groupBy(*PAIR, "window").agg(F.count("*").alias("orders"))
+    for name, found, keys in (("pair_sums", sums, PAIR), ("pair_orders", counts, [*PAIR, "window"])):
+        sink = _into(store, name, _latest(keys), "part", _spread(PAIR))
+        _run(found.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/_checkpoint_{name}").foreachBatch(sink), once)
+
+    found = _stored(store, "pair_sums", sums.schema)
+    counted = _stored(store, "pair_orders", counts.schema).groupBy(*PAIR).agg(
+        *[F.coalesce(F.max(F.when(F.col("window") == w, F.col("orders"))), F.lit(0)).alias(f"orders_{w}") for w in starts]
     )
+    same = [found[k].eqNullSafe(counted[k]) for k in PAIR]
+    whole = found.join(counted, same, "left").select(*[found[c] for c in found.columns], *[F.coalesce(f"orders_{w}", F.lit(0)).alias(f"orders_{w}") for w in starts])
+    return whole.withColumn("span_days", F.datediff("last_sale", "first_sale")).select(*sales.TRAILING_COLUMNS)

@@ -13,7 +13,7 @@ from recoup.plans.store import TableStore
 def test_input_overwritten_in_place_is_new_input(spark, data_root, out_dir):
     folder = tempfile.mkdtemp(prefix="recoup-rerun-in-")
     for name in ("workflows", "workflow_skus"):
-        shutil.copy(f"{data_root}/sf0.001/{name}.parquet", f"{folder}/{name}.parquet")
+        shutil.copyfile(f"{data_root}/sf0.001/{name}.parquet", f"{folder}/{name}.parquet")
     first = jobs.workflow_rollup_refresh(spark, folder, output_dir=out_dir).count()
     table = pq.read_table(f"{folder}/workflow_skus.parquet").slice(0, 5)
     pq.write_table(table, f"{folder}/workflow_skus.parquet")
@@ -24,9 +24,9 @@ def test_input_overwritten_in_place_is_new_input(spark, data_root, out_dir):
 
 def test_earlier_run_becomes_current_again(spark, out_dir):
     store = TableStore(spark, out_dir)
-    for run, value in (("a", 1), ("b", 2), ("a", 3)):
-        store.write_once(lambda: spark.range(value, value + 1), "t", run)
-    assert [r["id"] for r in store.read("t").collect()] == [1]
+    for run, value in (("a", 1), ("b", 2), ("b", 9), ("a", 3)):
+        store.write_once(lambda: spark.range(value, value + 1), "t", run, version="current")
+    assert [r["id"] for r in store.read("t").collect()] == [3]
 
 
 def test_price_realization_keeps_pairs_with_null_keys(spark):
@@ -53,5 +53,5 @@ def test_quarantine_keeps_the_rejects_of_every_load(spark, data_root, out_dir):
         lines = jobs.transaction_lines_ingest(spark, src, output_dir=out_dir, path=f"{folder}/load.parquet").count()
     whole = spark.read.parquet(f"{src}/transaction_lines.parquet").limit(2 * half + 1).distinct()
     bad = "delivery_id IS NULL OR sku IS NULL OR ship_date IS NULL"
-    assert TableStore(spark, out_dir).read("ingest_quarantine").distinct().count() == whole.where(bad).count()
+    assert TableStore(spark, out_dir).read("ingest_quarantine").drop("load").distinct().count() == whole.where(bad).count()
     assert lines == whole.where(f"NOT ({bad})").count()

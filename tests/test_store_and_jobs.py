@@ -4,6 +4,7 @@ import random
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from recoup.operators import quality
 from recoup.plans import jobs
@@ -12,29 +13,35 @@ from recoup.sources.tables import SCHEMAS, SchemaMismatch, Sources, check_schema
 from tests.frames import frame
 
 
-def test_store_replaces_and_keeps_parts(spark, out_dir):
+def test_runs_replace_partitions_and_resume(spark, out_dir):
     store = TableStore(spark, out_dir)
     assert store.read("t") is None
-    store.write(spark.createDataFrame([(1,)], "x int"), "t", "run1")
-    store.write(spark.createDataFrame([(2,), (3,)], "x int"), "t", "run2")
-    assert sorted(r["x"] for r in store.read("t").collect()) == [2, 3]
-    store.write(spark.createDataFrame([(7,)], "x int"), "p", "a", part="m=1")
-    store.write(spark.createDataFrame([(8,)], "x int"), "p", "b", part="m=2")
-    store.write(spark.createDataFrame([(9,)], "x int"), "p", "c", part="m=1")
-    assert sorted(r["x"] for r in store.read("p").collect()) == [8, 9]
+    calls = []
 
+    def write(run, values, **part):
+        def build():
+            calls.append(run)
+            return spark.createDataFrame([(v,) for v in values], "x int")
 
-def test_write_once_resumes(spark, out_dir):
-    store = TableStore(spark, out_dir)
-    calls = []
+        return sorted(r["x"] for r in store.write_once(build, "t", run, **part).collect())
 
-    def build():
-        calls.append(1)
-        return spark.createDataFrame([(1,)], "x int")
+    assert write("a", [1, 2], month="m1") == [1, 2] and write("b", [3], month="m2") == [3]
+    assert write("a", [9], month="m1") == [1, 2] and calls == ["a", "b"]
+    assert write("c", [], month="m1") == []
+    # Any reader sees the current rows.
+    assert [tuple(r) for r in spark.read.parquet(f"{out_dir}/t").collect()] == [(3, "m2")]
 
-    store.write_once(build, "t", "same")
-    store.write_once(build, "t", "same")
-    assert len(calls) == 1
+
+def test_merge_interrupted_while_replacing_is_completed_by_the_next(spark, out_dir, monkeypatch):
+    store = TableStore(spark, out_dir)
+    merge = lambda *rows: store.merge(spark.createDataFrame(list(rows), "k int, v string"), "t", lambda d: d.distinct(), "part", F.col("k") % 4)
+    merge((1, "a"), (2, "b"))
+    with monkeypatch.context() as m:
+        m.setattr(TableStore, "_put", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            merge((1, "c"))
+    merge((3, "d"), (3, "d"))
+    assert sorted((r["k"], r["v"]) for r in store.read("t").collect()) == [(1, "a"), (1, "c"), (2, "b"), (3, "d")]
 
 
 def test_schema_check_rejects_bad_inputs():
@@ -112,6 +119,14 @@ def test_history_replay_changes_nothing(spark, data_root, out_dir):
     assert all(r[6] <= 2 for r in a)
 
 
+def test_history_follows_a_date_that_is_run_again(spark):
+    # Made-up leads of two dates; the second was run again on corrected lines, and one lead was withdrawn.
+    rows = [("L", 1, 1, "s", "A", 900, "2001-01-31"), ("L", 1, 1, "s", "C", 100, "2001-02-28"), ("L", 1, 1, "s", "D", 300, "2001-02-28"), (None, 1, None, "s", "B", 5, "2001-01-31")]
+    leads = spark.createDataFrame(rows, "location_id string, pack_id int, account_id long, sku string, grade string, opportunity int, as_of string")
+    got = {r["location_id"]: tuple(r)[4:] for r in jobs.lead_history(leads).collect()}
+    assert got == {"L": ("2001-01-31", "2001-02-28", 2, "C", 300), None: ("2001-01-31", "2001-01-31", 1, "B", 5)}
+
+
 def test_brand_patterns_have_histories_of_their_own(spark, data_root, out_dir):
     data, dates = f"{data_root}/sf0.001", (date(2025, 12, 31),)
     one = jobs.lead_history_upsert(spark, data, dates=dates, output_dir=out_dir).count()

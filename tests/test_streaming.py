@@ -21,8 +21,10 @@ def _split_input(data_root, parts=3):
         shutil.copy(f"{src}/{name}.parquet", f"{folder}/{name}.parquet")
     table = pq.read_table(f"{src}/transaction_lines.parquet").sort_by("loaded_at")
     size = -(-table.num_rows // parts)
+    os.mkdir(f"{folder}/transaction_lines.parquet")
     for i in range(parts):
-        pq.write_table(table.slice(i * size, size), f"{folder}/transaction_lines_{i}.parquet")
+        pq.write_table(table.slice(i * size, size), f"{folder}/transaction_lines.parquet/{i}.parquet")
+    pq.write_table(table.slice(0, 5), f"{folder}/transaction_lines_old.parquet")  # a neighbour that is no part of the table
     return folder
 
 
@@ -50,10 +52,11 @@ def test_pair_metrics_combine_orders_split_across_files(spark, data_root, out_di
     table = pq.read_table(f"{src}/transaction_lines.parquet")
     # Round-robin by row position, so most multi-line orders are spread over all files.
     files = [table.take(list(range(i, table.num_rows, 3))) for i in range(3)]
+    os.mkdir(f"{folder}/transaction_lines.parquet")
     for i in range(2):
-        pq.write_table(files[i], f"{folder}/transaction_lines_{i}.parquet")
+        pq.write_table(files[i], f"{folder}/transaction_lines.parquet/{i}.parquet")
     streams.stream_pair_trailing_metrics(spark, folder, output_dir=out_dir, files_per_batch=1)
-    pq.write_table(files[2], f"{folder}/transaction_lines_2.parquet")
+    pq.write_table(files[2], f"{folder}/transaction_lines.parquet/2.parquet")
     got = streams.stream_pair_trailing_metrics(spark, folder, output_dir=out_dir, files_per_batch=1)
     want = spark_rows(queries.trailing_metrics(spark, src))
     assert spark_rows(got) == want
