@@ -57,6 +57,21 @@ def lookback_sales_lines(
     )
 
 
+def daily_sales(transaction_lines: DataFrame) -> DataFrame:
+    """Sales lines summed by delivery point, account, SKU, order and day, as input for several analyses.
+
+    Every measure of the analysis is a sum, an extreme or a distinct count over these, so it comes
+    out the same as from the lines. ``first_line`` and ``last_line`` keep the anchor fields of
+    the single lines that come first and last.
+    """
+    anchor = F.struct(*ANCHOR_FIELDS)
+    keys = ["delivery_id", "account_id", "sku", "order_id", "ship_date"]
+    return transaction_lines.groupBy(*keys).agg(
+        to_money(F.sum("net_sales")).alias("net_sales"), F.sum(F.col("quantity").cast("bigint")).alias("quantity"),
+        F.min(anchor).alias("first_line"), F.max(anchor).alias("last_line"),
+    )
+
+
 def _between(lo, hi) -> Column:
     return F.col("ship_date").between(F.lit(lo), F.lit(hi))
 
@@ -99,7 +114,7 @@ def location_sales(
 def pair_facts(lines: DataFrame, cfg: WinbackConfig) -> DataFrame:
     """All per-pair line measures in one pass.
 
-    ``lines`` are lookback lines with location and pack. Output, one row per pair
+    ``lines`` are lookback lines, or ``daily_sales`` of them, with location and pack. Output, one row per pair
     (NULL location or pack being values): first_sale, last_sale, span_days,
     rev/qty/orders over 15 months, 3 months and 30 days up to D, orders (all
     distinct orders), days_since, and the earliest and latest anchor lines as
@@ -112,7 +127,8 @@ def pair_facts(lines: DataFrame, cfg: WinbackConfig) -> DataFrame:
     zero_money = F.lit(0).cast("decimal(23,2)")
     zero_qty = F.lit(0).cast("bigint")
     net, qty = F.col("net_sales"), F.col("quantity").cast("bigint")
-    anchor = F.struct(*[F.col(c) for c in ANCHOR_FIELDS])
+    line = F.struct(*ANCHOR_FIELDS)
+    first, last = (F.col("first_line"), F.col("last_line")) if "first_line" in lines.columns else (line, line)
 
     per_order = lines.groupBy(*PAIR, "order_id").agg(
         F.min("ship_date").alias("first_sale"),
@@ -126,8 +142,8 @@ def pair_facts(lines: DataFrame, cfg: WinbackConfig) -> DataFrame:
         F.max(w15).alias("in_15m"),
         F.max(w3).alias("in_3m"),
         F.max(w1).alias("in_1m"),
-        F.min(anchor).alias("earliest"),
-        F.max(anchor).alias("latest"),
+        F.min(first).alias("earliest"),
+        F.max(last).alias("latest"),
     )
     has_order = F.col("order_id").isNotNull()
     return (

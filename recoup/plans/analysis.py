@@ -9,6 +9,7 @@ repeat the join and aggregation of the line-level data.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -204,3 +205,23 @@ class Analysis:
         return leads.leads_from_candidates(
             cand, dedupe_first=self.cfg.dedupe_before_grading, keep=("brand",)
         )
+
+
+def dated_analyses(sources: Sources, configs: Sequence[WinbackConfig]) -> list[Analysis]:
+    """Analyses at several as-of dates that read the sales lines once.
+
+    The lines of all lookbacks are reduced to daily sales, which also meet their locations
+    and packs only once. Each date then sums the days that it needs.
+    """
+    ensure_checkpoint_dir(sources.spark)
+    # No upper bound, as lines after one date belong to others. Prices also count the lookback's first day.
+    whole = min(configs, key=lambda c: c.lookback_start).with_(cap_at_as_of=False)
+    daily = sales.daily_sales(sources.transaction_lines.where(F.col("ship_date") >= F.lit(whole.lookback_start))).checkpoint()
+    shared = sources.replace(transaction_lines=daily)
+    placed = sales.lookback_sales_lines(daily, sources.deliveries, sources.sku_packs, whole, daily.columns).checkpoint()
+    found = []
+    for cfg in configs:
+        one = Analysis(shared, cfg)
+        one.__dict__["lines"] = sales.lookback_filter(placed, cfg)
+        found.append(one)
+    return found

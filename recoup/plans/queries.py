@@ -12,10 +12,10 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recoup.config import DEFAULT_AS_OF, DEFAULT_BRAND_PATTERN, WinbackConfig, month_ends
-from recoup.operators import catalog, diagnosis, losses, pricing, quality, reports, retention, sales
+from recoup.config import DEFAULT_AS_OF, DEFAULT_BRAND_PATTERN, WinbackConfig, month_ends, months_back
+from recoup.operators import catalog, diagnosis, losses, pricing, quality, reports, retention, revenue, risk, sales
 from recoup.operators.leads import lead_order
-from recoup.plans.analysis import PAIR, Analysis
+from recoup.plans.analysis import PAIR, Analysis, dated_analyses
 from recoup.sources.tables import Sources
 
 DEFAULT_TERRITORY = "T6593"
@@ -201,11 +201,11 @@ def account_loss_trend(
     """
     s = Sources(spark, data_dir)
     monthly = []
-    for d in month_ends(first_month, last_month):
-        found = Analysis(s, WinbackConfig(as_of=d)).losses.where(
+    for a in dated_analyses(s, [WinbackConfig(as_of=d) for d in month_ends(first_month, last_month)]):
+        found = a.losses.where(
             F.col("location_id").isNotNull() & F.col("pack_id").isNotNull() & (F.col("qty_15m") != 0)
         )
-        monthly.append(found.select(F.lit(d).alias("as_of"), *PAIR, "opportunity"))
+        monthly.append(found.select(F.lit(a.cfg.as_of).alias("as_of"), *PAIR, "opportunity"))
     losses_by_date = monthly[0]
     for part in monthly[1:]:
         losses_by_date = losses_by_date.unionByName(part)
@@ -405,3 +405,26 @@ def approx_pair_order_counts(spark, data_dir, as_of: date = DEFAULT_AS_OF) -> Da
 
     a = analysis(spark, data_dir, as_of=as_of)
     return approx.approx_pair_order_counts(a.lines, a.cfg.lookback_start, a.cfg.as_of)
+
+
+# how revenue moves, and what may come ----------------------------------------------------------
+def revenue_bridge(spark, data_dir, as_of: date = DEFAULT_AS_OF, base: date | None = None) -> DataFrame:
+    s = Sources(spark, data_dir)
+    lines = quality.current_lines(s.transaction_lines)
+    return revenue.revenue_bridge(lines, s.products, as_of, base or months_back(as_of, 12))
+
+
+def one_off_losses(spark, data_dir, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    a = analysis(spark, data_dir, as_of=as_of)
+    return revenue.one_off_losses(a.lines, a.cfg)
+
+
+def discontinued_sku_successors(spark, data_dir, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    a = analysis(spark, data_dir, as_of=as_of)
+    s, lost = a.src, losses.loss_rows(a.pair_table, a.cfg).select(F.col("earliest.sku").alias("sku"), "opportunity")
+    return revenue.discontinued_sku_successors(s.transaction_lines, s.deliveries, s.sku_packs, s.products, lost, as_of)
+
+
+def loss_risk_scores(spark, data_dir, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    s = Sources(spark, data_dir)
+    return risk.loss_risk_scores(s.transaction_lines, s.deliveries, s.sku_packs, WinbackConfig(as_of=as_of))
