@@ -29,19 +29,26 @@ LINE_COLUMNS = [
 ]
 
 
+def with_known(rows: DataFrame, key: str, table: DataFrame, out: str, spread_by: str) -> DataFrame:
+    """Add ``out``: ``key`` where ``table`` has it, else null.
+
+    Rows without a key match nothing. A second join key, taken from ``spread_by``, deals them over all
+    tasks instead of sending every null to one.
+    """
+    spread = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(spread_by), F.lit(10_000))).otherwise(F.lit(0)).cast("bigint")
+    known = table.select(F.col(key).alias(out)).distinct().withColumn("_none", F.lit(0).cast("bigint"))
+    found = rows.withColumn("_spread", spread)
+    return found.join(known, (F.col(key) == F.col(out)) & (F.col("_spread") == F.col("_none")), "left").drop("_spread", "_none")
+
+
 def flag_lines(
     transaction_lines: DataFrame, deliveries: DataFrame, sku_packs: DataFrame, as_of
 ) -> DataFrame:
     """Every distinct line row with its copy count and one boolean per row-level rule."""
     copies = transaction_lines.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
     latest = transaction_lines.groupBy("line_id").agg(F.max("loaded_at").alias("_latest"))
-    known_points = deliveries.select(F.col("delivery_id").alias("_dp")).distinct()
-    known_skus = sku_packs.select(F.col("sku").alias("_sk")).distinct()
-    flagged = (
-        copies.join(latest, "line_id", "left")
-        .join(known_points, F.col("delivery_id") == F.col("_dp"), "left")
-        .join(known_skus, F.col("sku") == F.col("_sk"), "left")
-    )
+    flagged = with_known(copies.join(latest, "line_id", "left"), "delivery_id", deliveries, "_dp", "line_id")
+    flagged = with_known(flagged, "sku", sku_packs, "_sk", "line_id")
     flags = {rule: F.col(c).isNull() for rule, c in NULL_RULES}
     flags["ship_after_as_of"] = F.coalesce(F.col("ship_date") > F.lit(as_of), F.lit(False))
     flags["superseded"] = F.coalesce(F.col("loaded_at") < F.col("_latest"), F.lit(False))
@@ -50,17 +57,11 @@ def flag_lines(
     return flagged.select(*LINE_COLUMNS, "n_copies", *[v.alias(k) for k, v in flags.items()])
 
 
-def rule_counts(flagged: DataFrame) -> DataFrame:
-    """One row per rule: lines breaking it (a row may break several)."""
-    aggs = [
-        F.sum(F.when(F.col(r), F.col("n_copies")).otherwise(0)).alias(r)
-        for r in RULES if r != "exact_repeat"
-    ] + [F.sum(F.col("n_copies") - 1).alias("exact_repeat")]
-    wide = flagged.agg(*aggs)
-    stacked = ", ".join(f"'{r}', coalesce(`{r}`, 0)" for r in RULES)
-    return wide.selectExpr(f"stack({len(RULES)}, {stacked}) as (rule, n_rows)").select(
-        "rule", F.col("n_rows").cast("bigint").alias("n_rows")
-    )
+def rule_counts(quarantined: DataFrame) -> DataFrame:
+    """One row per rule, also without a breach: the lines that ``quarantine_rows`` has for it."""
+    rules = quarantined.sparkSession.createDataFrame([(r,) for r in RULES], "rule string")
+    counts = quarantined.groupBy("rule").agg(F.sum("n_rows").alias("n_rows"))
+    return rules.join(counts, "rule", "left").select("rule", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"))
 
 
 def quarantine_rows(flagged: DataFrame) -> DataFrame:
@@ -126,30 +127,17 @@ def unmapped_sales(
 ) -> DataFrame:
     """Revenue of [D - 15 months, D] that lacks a delivery mapping, a pack or an address."""
     window = F.col("ship_date").between(F.lit(cfg.lookback_start), F.lit(cfg.as_of))
-    lines = transaction_lines.where(window).select("delivery_id", "sku", "account_id", "net_sales")
-    points = deliveries.select(F.col("delivery_id").alias("_dp")).distinct()
-    skus = sku_packs.select(F.col("sku").alias("_sk")).distinct()
-    accounts = addresses.select(F.col("account_id").alias("_ac")).distinct()
-    marked = (
-        lines.join(points, F.col("delivery_id") == F.col("_dp"), "left")
-        .join(skus, F.col("sku") == F.col("_sk"), "left")
-        .join(accounts, F.col("account_id") == F.col("_ac"), "left")
-    )
-    reasons = [("no_delivery", "_dp"), ("no_pack", "_sk"), ("no_address", "_ac")]
-    aggs = []
-    for reason, probe in reasons:
-        hit = F.col(probe).isNull()
-        aggs += [
-            F.count(F.when(hit, 1)).alias(f"{reason}_n"),
-            F.sum(F.when(hit, F.col("net_sales"))).alias(f"{reason}_s"),
-        ]
-    wide = marked.agg(*aggs)
-    stacked = ", ".join(f"'{r}', `{r}_n`, `{r}_s`" for r, _ in reasons)
-    return wide.selectExpr(f"stack(3, {stacked}) as (reason, n_lines, net_sales)").select(
-        "reason",
-        F.col("n_lines").cast("bigint").alias("n_lines"),
-        F.coalesce(F.col("net_sales"), F.lit(0)).cast("decimal(23,2)").alias("net_sales"),
-    )
+    lines = transaction_lines.where(window)
+    found = []
+    for reason, key, table in (("no_delivery", "delivery_id", deliveries), ("no_pack", "sku", sku_packs), ("no_address", "account_id", addresses)):
+        # Summed by key first, so a join meets each key once, and null only once.
+        sums = lines.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.sum("net_sales").alias("net"))
+        missing = sums.join(table.select(key), key, "left_anti")
+        found.append(missing.agg(
+            F.lit(reason).alias("reason"), F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_lines"),
+            F.coalesce(F.sum("net"), F.lit(0)).cast("decimal(23,2)").alias("net_sales"),
+        ))
+    return found[0].unionByName(found[1]).unionByName(found[2])
 
 
 def late_line_summary(transaction_lines: DataFrame, lag_days: int = 7) -> DataFrame:

@@ -26,7 +26,10 @@ def attach_ranks(
     pair_ranks: DataFrame,
     cadence: DataFrame,
 ) -> DataFrame:
-    """Add the five ranks: locations inner (NULL location never matches), pairs left, cadence left as 0."""
+    """Add the five ranks: locations inner (NULL location never matches), pairs left, cadence left as 0.
+
+    A null pack matches no rank either, so such a pair has null frequency and recency and no score.
+    """
     pair = ["location_id", "pack_id"]
     return (
         losses.join(location_ranks, "location_id")
