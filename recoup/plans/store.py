@@ -54,9 +54,9 @@ class TableStore:
         return rows[0]["run"] if rows else None
 
     def _mark(self, table: str, part: dict[str, str], run: str | None, params: dict | None = None) -> None:
-        row = (run, json.dumps(params or {}, sort_keys=True, default=str))
+        row = {"run": F.lit(run).cast("string"), "params": F.lit(json.dumps(params or {}, sort_keys=True, default=str))}
         mark = f"{self.root}/_runs/{table}/{'/'.join(part.values()) or 'all'}"
-        self.spark.createDataFrame([row], "run string, params string").coalesce(1).write.mode("overwrite").json(mark)
+        self.spark.range(0, 1, 1, 1).select(*[v.alias(k) for k, v in row.items()]).write.mode("overwrite").json(mark)
 
     def _overwrite(self, rows: DataFrame, table: str, by: Sequence[str]) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
