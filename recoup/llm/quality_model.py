@@ -101,7 +101,8 @@ def fit_quality(labelled: DataFrame, how: QualityTraining = QualityTraining()) -
             yield pa.RecordBatch.from_arrays([pa.array([scores.tobytes()], pa.binary())], ["model"])
 
     known = labelled.where("quality in (0, 1)").select("doc_id", "text", F.col("quality").cast("int").alias("quality"))
-    model = known.coalesce(1).mapInArrow(run, "model binary").first()
+    # The sample moves to one task; the corpus that it is taken from is still read by many.
+    model = known.repartition(1).mapInArrow(run, "model binary").first()
     return np.frombuffer(model["model"], "<f4") if model else np.zeros((1 << how.bits) + 1, "<f4")
 
 

@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recoup.llm import class_model, collocations, curriculum, decontamination, hash_ring, language_filters, merkle, near_duplicates, quality_model, repetition, token_files
+from recoup.llm import class_model, collocations, curriculum, decontamination, hash_ring, language_filters, licence_texts, licences, merkle, near_duplicates, quality_model, repetition, token_files
 from recoup.llm.text import held_out_expression
 from recoup.session import ensure_checkpoint_dir
 
@@ -54,6 +54,12 @@ def corpus_token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licence that each document is a copy of, if any."""
+    known = spark.createDataFrame(licence_texts.known_texts(), "name string, text string")
+    return licences.find_licences(table(spark, data_dir, "documents").select("doc_id", "text"), known).select("doc_id", "licence")
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that a document is of good quality, learned from the labels outside the held-out fold."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
