@@ -105,7 +105,8 @@ class TableStore:
         self._put(table, staged, by)
 
     def _put(self, table: str, staged: str, by: str) -> None:
-        self._overwrite(self.spark.read.parquet(staged), table, [by])
+        # Rows of a partition meet first, so that it gets few files; a large one is still written by many tasks.
+        self._overwrite(self.spark.read.parquet(staged).hint("rebalance", by), table, [by])
         self._mark(table, {}, "done")
 
     def publish(self, name: str, table: str, **part: str) -> None:
