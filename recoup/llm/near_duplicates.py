@@ -5,15 +5,17 @@
    The number of bits in which two sketches differ estimates high similarities closely
    (Mitzenmacher, Pagh and Pham, 2014).
 2. Texts with equal shingle sets are one from here on.
-3. Texts that share a band are candidates. Each is compared, by sketch, with two texts of
-   its band and size, and whatever is at all similar falls into one cluster. Work and
-   rows are in proportion to the texts, however many share a band. Without regard to size,
-   a passage that many long texts hold would hide links between short ones with it.
+3. Texts that share a band, directly or through others, form a cluster. Work and rows are in
+   proportion to the texts, however many share a band.
 4. Inside a cluster all sketches are compared, and every pair that may reach the
-   threshold is confirmed on the full shingle sets. Large clusters are cut into
-   blocks, and pairs of blocks are tasks of their own. A task returns a spanning set
-   of links, at most one for each text.
-5. Connected components of those links are the groups.
+   threshold is confirmed on the full shingle sets. A task returns a spanning set of
+   links, at most one for each text.
+5. A large cluster is cut into blocks. Each block also meets a few texts drawn from the whole
+   cluster, so that the copies of one text are joined at once. Linked texts share a
+   shingle among the rarest fifth of each, so only texts that share such a shingle with
+   another group go on, in new clusters. A template that many texts fill in differently
+   brings none of them together. What no longer shrinks is compared block by block.
+6. Connected components of all links are the groups.
 
 With 42 bands of 6 samples, a pair of similarity 0.8 shares 11 bands on average and none
 with a chance of 3 in a million.
@@ -39,9 +41,9 @@ from recoup.session import ensure_checkpoint_dir
 class NearDuplicates:
     """Texts are linked whose sets of ``shingle`` words have a Jaccard similarity of ``percent`` or more.
 
-    ``related``: the sketch similarity at which two texts of a band share a cluster.
     ``margin``: how far a sketch's estimate may lie below the truth; about four times its error.
     ``block``: texts of a cluster that one task compares with as many others.
+    ``drawn``: about how many texts of a large cluster every block meets.
     """
 
     shingle: int = 5
@@ -49,9 +51,9 @@ class NearDuplicates:
     bands: int = 42
     rows: int = 6
     sketch_bits: int = 1024
-    related: float = 0.45
     margin: float = 0.11
     block: int = 512
+    drawn: int = 64
 
     @property
     def samples(self) -> int:
@@ -132,28 +134,12 @@ def signatures(docs: DataFrame, how: NearDuplicates, id_col: str, text_col: str)
     return docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).mapInArrow(run, _SIGNATURE)
 
 
-def _clusters(sets: DataFrame, how: NearDuplicates) -> DataFrame:
-    """``id`` and ``cluster`` of all texts that share a band with a related text."""
-    # A class is a hair wider than linked texts' sizes can differ. With each text in its own class and the next, they share one.
-    size = F.floor(F.log("n_shingles") / math.log(100.001 / how.percent))
-    bands = sets.select("id", size.alias("size"), F.explode("bands").alias("band"))
-    bands = bands.select("id", F.explode(F.array(F.xxhash64("band", "size"), F.xxhash64("band", F.col("size") + 1))).alias("band"))
-    shared = bands.groupBy("band").agg(F.min(F.struct(F.xxhash64("id"), "id")).alias("a"), F.max(F.struct(F.xxhash64("id"), "id")).alias("b"))
-    shared = shared.where("a != b").select("band", F.array("a.id", "b.id").alias("hubs"))
-    pairs = bands.join(shared, "band").select("id", F.explode("hubs").alias("hub")).where("id != hub")
-    pairs = pairs.select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct()
-    sketch = lambda name: sets.select(F.col("id").alias(name), F.col("sketch").alias(f"sketch_{name}"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            one, two = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint64).reshape(-1, how.sketch_bits // 64) for k in (2, 3))
-            near = sketch_similarity(np.bitwise_count(one ^ two).sum(axis=1), how.samples, how.sketch_bits) >= how.related
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(near))
-
-    pairs = pairs.join(sketch("a"), "a").join(sketch("b"), "b").select("a", "b", "sketch_a", "sketch_b")
-    found = connected_components(pairs.mapInArrow(run, "a bigint, b bigint"))
-    roots = found.select(F.col("root").alias("id"), F.col("root").alias("cluster")).distinct()
-    return found.withColumnRenamed("root", "cluster").unionByName(roots)
+def _joined(members: DataFrame, key: str) -> DataFrame:
+    """``id`` and ``cluster`` of all ids that share a key with another, directly or through others."""
+    shared = members.groupBy(key).agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub != last").drop("last")
+    found = connected_components(members.join(shared, key).select(F.col("id").alias("a"), F.col("hub").alias("b")))
+    found = found.withColumnRenamed("root", "cluster")
+    return found.unionByName(found.select(F.col("cluster").alias("id"), "cluster").distinct())
 
 
 def _sets_of(table: pa.Table, how: NearDuplicates) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -206,15 +192,72 @@ def confirmed_links(left: np.ndarray, right: np.ndarray, found: np.ndarray, firs
     return links
 
 
-def _links(texts: DataFrame, clusters: DataFrame, how: NearDuplicates) -> DataFrame:
-    """Confirmed links ``a``, ``b`` within all clusters. ``texts``: ``id``, ``text``."""
-    sizes = clusters.groupBy("cluster").count()
-    blocks = F.ceil(F.col("count") / how.block).cast("int")
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    dealt = clusters.join(sizes, "cluster").select("id", "cluster", blocks.alias("blocks")).withColumn("block", own)
-    # Block i meets itself and every other block once, in the task named by both.
-    partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    tasks = dealt.withColumn("other", partner).select(
+def rare_shingles(found: np.ndarray, first: np.ndarray, drawn: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers and shingles: of each text so many of the rarest that linked texts have one in common.
+
+    Rare are shingles that few of the ``drawn`` texts hold. Any order would do that is the
+    same for all texts; this one puts what a cluster has in common last.
+    """
+    counts = np.diff(first)
+    owner = np.repeat(np.arange(len(counts)), counts)
+    common, times = np.unique(found[drawn[owner]], return_counts=True)
+    common, times = np.append(common, np.uint64(0)), np.append(times, 0)
+    at = np.searchsorted(common[:-1], found)
+    order = np.lexsort((found, np.where(common[at] == found, times[at], 0), owner))
+    place = np.arange(len(found)) - np.repeat(first[:-1], counts)
+    few = place < np.repeat(counts + -percent * counts // 100 + 1, counts)
+    return owner[few], found[order][few]
+
+
+def _compared_in_parts(texts: DataFrame, clusters: DataFrame, sizes: DataFrame, how: NearDuplicates) -> DataFrame:
+    """Links ``a``, ``b`` within the parts of all clusters; of large ones also texts ``a`` with their ``rare`` shingles."""
+    parts = F.ceil(F.col("n") / how.block).cast("int")
+    draw = F.xxhash64("id", "cluster")
+    dealt = clusters.join(sizes, "cluster").select(
+        "id", "cluster", parts.alias("parts"), F.pmod(F.xxhash64("id"), parts).cast("int").alias("home"),
+        ((parts > 1) & (F.pmod(draw, F.col("n")) < how.drawn)).alias("drawn"),
+    )
+    met = F.when(F.col("drawn"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("home"))
+    tasks = dealt.withColumn("part", F.explode(met))
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("id").combine_chunks()
+        found, first, sketches = _sets_of(table, how)
+        ids, everyone = table["id"].to_numpy(), np.arange(len(table))
+        links = np.array(confirmed_links(everyone, everyone, found, first, sketches, how), np.int64).reshape(-1, 2)
+        out = [pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]], "rare": pa.nulls(len(links), pa.int64())})]
+        if table["parts"][0].as_py() > 1:
+            row, rare = rare_shingles(found, first, table["drawn"].to_numpy(), how.percent)
+            own = (table["home"].to_numpy() == table["part"].to_numpy())[row]
+            cluster = table["cluster"].to_numpy()[row[own]].view(np.uint64)
+            key = tx.mix(rare[own] ^ tx.mix(cluster)).view(np.int64)
+            out.append(pa.table({"a": ids[row[own]], "b": pa.nulls(len(key), pa.int64()), "rare": key}))
+        return pa.concat_tables(out)
+
+    return texts.join(tasks, "id").groupBy("cluster", "part").applyInArrow(run, "a bigint, b bigint, rare bigint")
+
+
+def _still_apart(compared: DataFrame) -> DataFrame:
+    """Clusters of the texts that share a rare shingle with a text of another group."""
+    roots = connected_components(compared.where("rare is null").select("a", "b"))
+    rare = compared.where("rare is not null").select(F.col("a").alias("id"), "rare")
+    rare = rare.join(roots, "id", "left").select("id", "rare", F.coalesce("root", "id").alias("group"))
+    several = rare.groupBy("rare").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("rare")
+    groups = rare.select("id", "group").distinct()
+    return _joined(rare.join(several, "rare").select("id", "rare"), "rare").join(groups, "id")
+
+
+def _compared_by_blocks(texts: DataFrame, clusters: DataFrame, sizes: DataFrame, how: NearDuplicates) -> DataFrame:
+    """Links ``a``, ``b`` between all texts of a cluster, but for pairs within its largest group."""
+    main = F.col("group") == F.col("main")
+    mains, others = F.ceil(F.col("n_main") / how.block).cast("int"), F.ceil((F.col("n") - F.col("n_main")) / how.block).cast("int")
+    place = lambda blocks: F.pmod(F.xxhash64("id"), blocks).cast("int")
+    dealt = clusters.join(sizes.where("n > n_main"), "cluster").select(
+        "id", "cluster", F.when(main, place(mains)).otherwise(mains + place(others)).alias("block"),
+        F.when(main, mains).otherwise(0).alias("from"), (mains + others - 1).alias("to"),
+    )
+    # Every two blocks meet once, in the task named by both.
+    tasks = dealt.withColumn("other", F.explode(F.sequence("from", "to"))).select(
         "id", "cluster", "block", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")
     )
 
@@ -232,6 +275,23 @@ def _links(texts: DataFrame, clusters: DataFrame, how: NearDuplicates) -> DataFr
     return texts.join(tasks, "id").groupBy("cluster", "one", "two").applyInArrow(run, "a bigint, b bigint")
 
 
+def _links(texts: DataFrame, clusters: DataFrame, how: NearDuplicates) -> DataFrame:
+    """Confirmed links ``a``, ``b`` that join all linked texts of the clusters. ``texts``: ``id``, ``text``."""
+    clusters, links, before = clusters.withColumn("group", F.col("id")), None, math.inf
+    while True:
+        sizes = clusters.groupBy("cluster", "group").count().groupBy("cluster").agg(
+            F.sum("count").alias("n"), F.max("count").alias("n_main"), F.max_by("group", F.struct("count", "group")).alias("main")
+        ).checkpoint()
+        pairs = sizes.where(F.col("n") > how.block).agg(F.sum(F.col("n").cast("double") * (F.col("n") - F.col("n_main")))).first()[0] or 0
+        shrinks = pairs <= before / 2
+        found = (_compared_in_parts if shrinks else _compared_by_blocks)(texts, clusters, sizes, how).checkpoint()
+        new = (found.where("rare is null") if shrinks else found).select("a", "b")
+        links = new if links is None else links.unionByName(new)
+        if not (pairs and shrinks):
+            return links
+        clusters, before = _still_apart(found).checkpoint(), pairs
+
+
 def near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
 
@@ -246,7 +306,7 @@ def near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates(), id_
     digest = ["n_shingles", "set_a", "set_b"]
     known = signed.where("n_shingles > 0 and id is not null")
     sets = known.groupBy(*digest).agg(F.min(F.struct("id", "bands", "sketch")).alias("x")).select(*digest, "x.*").checkpoint()
-    clusters = _clusters(sets, how).checkpoint()
+    clusters = _joined(sets.select("id", F.explode("bands").alias("band")), "band").checkpoint()
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     roots = connected_components(_links(texts, clusters, how))
     groups = sets.select(*digest, "id").join(roots, "id", "left").select(*digest, F.coalesce("root", "id").alias("group"))

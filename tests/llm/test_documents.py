@@ -145,14 +145,43 @@ def test_rows_without_an_id_stay_beside_repeated_ids(spark):
 def test_a_passage_in_many_long_texts_hides_no_link_between_short_ones(spark):
     rng = random.Random(4)
     passage = words(rng, 63, 10**6)
-    # Ids with hashes in the middle, which stand for no band that the long texts share. ``related`` is
-    # high, so that thousands of texts show what takes millions at 0.45.
-    short = [r["id"] for r in spark.range(6000).orderBy(F.abs(F.xxhash64("id"))).limit(4).collect()]
+    short = range(100, 6000, 1500)
     rows = [(i, f"{passage} {words(rng, 7 if i in short else 33, 10**6)}") for i in range(6000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
-    found = near_duplicates.near_duplicates(docs, near_duplicates.NearDuplicates(shingle=4, related=0.7))
-    found = found.where("doc_id != component_id").collect()
-    assert {(r["doc_id"], r["component_id"]) for r in found} == {(i, min(short)) for i in short if i != min(short)}
+    found = near_duplicates.near_duplicates(docs, near_duplicates.NearDuplicates(shingle=4)).where("doc_id != component_id").collect()
+    assert {(r["doc_id"], r["component_id"]) for r in found} == {(i, 100) for i in short if i != 100}
+
+
+def test_large_clusters_lose_no_link(spark):
+    rng = random.Random(8)
+    form = words(rng, 60, 10**6).split()
+    fill = lambda n: " ".join([*form, words(rng, n, 10**6)])
+    # Made-up forms filled in at length, with a changed copy of every 50th; a group of copies with one more
+    # word each; and texts just short of the threshold to all of these.
+    texts = [fill(40) for _ in range(1500)]
+    texts += [f"{t} end" for t in texts[::50]] + [fill(1) for _ in range(400)] + [fill(14) for _ in range(120)]
+    docs = documents(spark, texts)
+    for how in (near_duplicates.NearDuplicates(block=64, drawn=8), near_duplicates.NearDuplicates(block=4096)):
+        sets = [{tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+        rows = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(docs, how).collect()}
+        want = {1500 + k: 50 * k for k in range(30)}
+        joined = [i for i in range(1530, len(texts)) if i == 1530 or 100 * len(sets[i] & sets[1530]) >= 80 * len(sets[i] | sets[1530])]
+        want |= dict.fromkeys(joined, 1530)
+        assert {i: rows[i] for i in range(len(texts))} == {i: want.get(i, i) for i in range(len(texts))}
+
+
+def test_rare_shingles_of_linked_sets_meet():
+    rng = np.random.default_rng(2)
+    for _ in range(300):
+        n = int(rng.integers(1, 40))
+        one = rng.choice(10**6, n, replace=False).astype(np.uint64)
+        two = np.unique(np.concatenate([one[: n - int(rng.integers(0, n // 5 + 1))], rng.integers(0, 10**6, int(rng.integers(0, 4))).astype(np.uint64)]))
+        sets = [np.sort(one), two, np.sort(rng.permutation(one)[: n // 2 + 1])]
+        first = np.concatenate([[0], np.cumsum([len(x) for x in sets])])
+        owner, rare = near_duplicates.rare_shingles(np.concatenate(sets), first, np.array([False, False, True]), 80)
+        common = len(np.intersect1d(one, two))
+        if 100 * common >= 80 * (len(one) + len(two) - common):
+            assert np.intersect1d(rare[owner == 0], rare[owner == 1]).size
 
 
 def test_shards_are_even_and_move_little(spark):
