@@ -5,24 +5,22 @@ and put into one automaton. Every document is normalised the same way and scanne
 once, whatever the number of windows. A hit is mapped back to character offsets of the
 original text, so that a passage can be shown or cut out.
 
-The automaton is built on the executors from the items' words. Items beyond
-``block_words`` words are searched in further passes, each with an automaton of its own,
-so that memory stays bounded for any benchmark.
+The automaton reads numbers of words instead of letters and is built once in every Python
+worker. It takes about 400 MB for a million words of test items.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from recoup.llm import text as tx
-from recoup.session import ensure_checkpoint_dir
 
 #: Letters, digits and everything beyond ASCII.
 WORD_BYTES = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
@@ -41,34 +39,34 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_TABLE).split()
 
 
-def automaton(items: list[tuple[str, str]], window: int) -> ahocorasick.Automaton:
-    """All windows of ``window`` words of the items; a shorter item is one window."""
-    found: dict[bytes, tuple[int, set[str]]] = {}
+@lru_cache(maxsize=1)
+def automaton(items: tuple[tuple[str, str], ...], window: int) -> tuple[dict[bytes, int], ahocorasick.Automaton]:
+    """The items' words with their numbers, and all windows of ``window`` words; a shorter item is one window."""
+    numbers: dict[bytes, int] = {}
+    built = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
     for name, text in items:
-        words = words_of(text)
-        size = min(window, len(words))
+        words = tuple(numbers.setdefault(w, len(numbers) + 1) for w in words_of(text))
+        size, own = min(window, len(words)), frozenset([name])
         for i in range(len(words) - size + 1 if words else 0):
-            found.setdefault(b" ".join(words[i : i + size]), (size, set()))[1].add(name)
-    built = ahocorasick.Automaton()
-    for key, value in found.items():
-        built.add_word(f" {key.decode('latin-1')} ", value)
-    if found:
+            key = words[i : i + size]
+            names = built.get(key, (size, own))[1]
+            if names is own:
+                built.add_word(key, (size, own))
+            elif isinstance(names, set):
+                names.add(name)
+            else:
+                built.add_word(key, (size, {*names, name}))
+    if len(built):
         built.make_automaton()
-    return built
+    return numbers, built
 
 
-def _scan(text: bytes | None, windows: ahocorasick.Automaton, before: dict | None) -> dict:
+def _scan(text: bytes | None, numbers: dict[bytes, int], windows: ahocorasick.Automaton) -> dict:
     words = (text or b"").translate(_TABLE).split()
-    spans = [(s["first_word"], s["end_word"]) for s in before["spans"]] if before else []
-    items = set(before["items"]) if before else set()
+    spans, items = [], set()
     if words and len(windows):
-        line = b" %b " % b" ".join(words)
-        gaps = None
-        for at, (size, names) in windows.iter(line.decode("latin-1")):
-            if gaps is None:
-                gaps = np.flatnonzero(np.frombuffer(line, np.uint8) == 0x20)
-            end = int(np.searchsorted(gaps, at))
-            spans.append((end - size, end))
+        for last, (size, names) in windows.iter(tuple(numbers.get(w, 0) for w in words)):
+            spans.append((last + 1 - size, last + 1))
             items |= names
     return {"n_words": len(words), "spans": _located(text, len(words), spans), "items": sorted(items)}
 
@@ -90,13 +88,12 @@ def _located(text: bytes | None, n_words: int, spans: list[tuple[int, int]]) ->
     ]
 
 
-def _scanner(items: list[tuple[str, str]], window: int):
+def _scanner(items: tuple[tuple[str, str], ...], window: int):
     @F.arrow_udf(FOUND_TYPE)
-    def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        windows = automaton(items, window)
-        for texts, before in batches:
-            rows = zip(texts.cast(pa.binary()), before, strict=True)
-            yield pa.array([_scan(t.as_py(), windows, b.as_py()) for t, b in rows], _FOUND)
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = automaton(items, window)
+        for texts in batches:
+            yield pa.array([_scan(t.as_py(), *known) for t in texts.cast(pa.binary())], _FOUND)
 
     return scan
 
@@ -109,7 +106,6 @@ def find_benchmark_text(
     item_col: str = "item_id",
     item_text_col: str = "text",
     out: str = "found",
-    block_words: int = 50_000,
 ) -> DataFrame:
     """Add a struct ``out``: the text's word count, the benchmark passages in it and their items.
 
@@ -117,22 +113,12 @@ def find_benchmark_text(
     word number and by character offset; ``items`` the sorted ids of the items found.
     A null or empty text has no words and no spans; an item without words is never
     found; an item without an id is searched for and named ``""``. Repeated items
-    count once. Other columns stay as they are.
+    count once. Other columns stay as they are, but for one named ``out``, which is replaced.
     """
     items = benchmark.select(
         F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("name"), F.col(item_text_col).alias("text")
     ).where("text is not null")
-    words = items.agg(F.sum(F.regexp_count("text", F.lit(r"[^ ]+")))).first()[0] or 0
-    blocks = max(1, -(-words // block_words))
-    found = F.lit(None).cast(StructType.fromDDL(FOUND_TYPE))
-    for k in range(blocks):
-        block = [(r["name"], r["text"]) for r in items.where(F.pmod(F.xxhash64("name", "text"), F.lit(blocks)) == k).collect()]
-        docs = docs.withColumn(out, _scanner(block, window)(F.col(text_col), found))
-        found = F.col(out)
-        if k + 1 < blocks:  # else one worker would hold all automata at once
-            ensure_checkpoint_dir(docs.sparkSession)
-            docs = docs.checkpoint()
-    return docs
+    return docs.withColumn(out, _scanner(tuple((r["name"], r["text"]) for r in items.collect()), window)(F.col(text_col)))
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:

@@ -42,18 +42,34 @@ def test_benchmark_passages_are_found_at_their_place(spark, texts):
     item = " ".join(texts[8].split()[5:25])
     docs = documents(spark, [*texts, f"before, {loud(item)}! after"])
     benchmark = spark.createDataFrame([(1, item), (1, item), (None, "one"), (3, None), (4, "")], "item_id long, text string")
-    for block_words in (50_000, 12):
-        found = decontamination.find_benchmark_text(docs, benchmark, block_words=block_words)
-        rows = {r["doc_id"]: r for r in found.collect()}
-        assert {k for k, r in rows.items() if r["found"]["spans"]} == {3, 4, 8, len(texts)} | {k for k, t in enumerate(texts) if t and item in t}
-        last = rows[len(texts)]["found"]
-        assert last["items"] == ["1"] and last["n_words"] == 22
-        span = last["spans"][0]
-        assert f"before, {loud(item)}! after"[span["start"] : span["end"]] == loud(item)
+    rows = {r["doc_id"]: r for r in decontamination.find_benchmark_text(docs, benchmark).collect()}
+    assert {k for k, r in rows.items() if r["found"]["spans"]} == {3, 4, 8, len(texts)} | {k for k, t in enumerate(texts) if t and item in t}
+    last = rows[len(texts)]["found"]
+    assert last["items"] == ["1"] and last["n_words"] == 22
+    span = last["spans"][0]
+    assert f"before, {loud(item)}! after"[span["start"] : span["end"]] == loud(item)
     assert decontamination.without_contaminated(docs, benchmark.limit(0)).count() == len(texts) + 1
     assert decontamination.without_contaminated(docs.limit(0), benchmark).columns == docs.columns
 
 
+def test_benchmark_windows_equal_comparing_all_positions(spark):
+    rng = random.Random(12)
+    texts = [" ".join(rng.choice("ab") for _ in range(rng.randrange(25))) for _ in range(150)]
+    items = [(f"i{k}", " ".join(rng.choice("ab") for _ in range(rng.randrange(12)))) for k in range(40)]
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    for row in decontamination.find_benchmark_text(documents(spark, texts), benchmark, window=6).collect():
+        text, hit, names = texts[row["doc_id"]].split(), set(), set()
+        for name, item in items:
+            known = item.split()
+            size = min(6, len(known))
+            windows = {tuple(known[i : i + size]) for i in range(len(known) - size + 1)} if known else set()
+            at = [i for i in range(len(text) - size + 1) if tuple(text[i : i + size]) in windows]
+            hit |= {j for i in at for j in range(i, i + size)}
+            names |= {name} if at else set()
+        found = row["found"]
+        assert {j for s in found["spans"] for j in range(s["first_word"], s["end_word"])} == hit and found["items"] == sorted(names)
+
+
 def brute_repeats(text, window=5, least=4):
     found = re.findall(r"[^\x20\x09-\x0D]+", text or "")[:80]
     n = len(found)
