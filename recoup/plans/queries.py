@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recoup.config import DEFAULT_AS_OF, DEFAULT_BRAND_PATTERN, WinbackConfig, month_ends, months_back
-from recoup.operators import catalog, diagnosis, losses, pricing, quality, reports, retention, revenue, risk, sales
+from recoup.operators import catalog, diagnosis, losses, pricing, quality, reports, retention, returns, revenue, risk, sales, visits
 from recoup.operators.leads import lead_order
 from recoup.plans.analysis import PAIR, Analysis, dated_analyses
 from recoup.sources.tables import Sources
@@ -298,6 +298,13 @@ def lead_call_groups(spark, data_dir, pattern: str = DEFAULT_BRAND_PATTERN, as_o
     return reports.lead_call_groups(a.leads(pattern), a.src.locations)
 
 
+def rep_lead_assignment(spark, data_dir, pattern: str = DEFAULT_BRAND_PATTERN, as_of: date = DEFAULT_AS_OF,
+                        load_time: datetime | None = None) -> DataFrame:
+    """Each lead pair with the one sales rep who calls it, opportunity shared evenly."""
+    a = analysis(spark, data_dir, as_of=as_of, load_time=load_time)
+    return visits.assign_reps(a.leads(pattern), a.src.territories, a.src.product_bags)
+
+
 def lead_preview(spark, data_dir, pattern: str = DEFAULT_BRAND_PATTERN, as_of: date = DEFAULT_AS_OF,
                  load_time: datetime | None = None, n: int = 500) -> DataFrame:
     return reports.preview(winback_leads(spark, data_dir, pattern, as_of, load_time), n)
@@ -428,3 +435,8 @@ def discontinued_sku_successors(spark, data_dir, as_of: date = DEFAULT_AS_OF) ->
 def loss_risk_scores(spark, data_dir, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     s = Sources(spark, data_dir)
     return risk.loss_risk_scores(s.transaction_lines, s.deliveries, s.sku_packs, WinbackConfig(as_of=as_of))
+
+
+def lead_return_chances(spark, data_dir, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    s = Sources(spark, data_dir)
+    return returns.lead_return_chances(s.transaction_lines, s.deliveries, s.sku_packs, WinbackConfig(as_of=as_of))

@@ -9,14 +9,16 @@ what has arrived and stops; started again it continues where it stopped.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime, timedelta
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recoup.config import DEFAULT_AS_OF, WinbackConfig
-from recoup.operators import sales
+from recoup.operators import quality, sales
+from recoup.plans.analysis import Analysis
 from recoup.plans.store import TableStore, run_id
 from recoup.session import output_root
 from recoup.sources.tables import SCHEMAS, Sources
@@ -174,3 +176,53 @@ def stream_pair_trailing_metrics(
     same = [found[k].eqNullSafe(counted[k]) for k in PAIR]
     whole = found.join(counted, same, "left").select(*[found[c] for c in found.columns], *[F.coalesce(f"orders_{w}", F.lit(0)).alias(f"orders_{w}") for w in starts])
     return whole.withColumn("span_days", F.datediff("last_sale", "first_sale")).select(*sales.TRAILING_COLUMNS)
+
+
+def stream_lead_recoveries(
+    spark, data_dir, as_of: date = date(2025, 9, 30), known_before: datetime | None = None, output_dir: str | None = None,
+    once: bool = True, files_per_batch: int | None = None, lines_per_part: int = 10_000_000,
+) -> DataFrame:
+    """Lost pairs that have bought again since the as-of date, renewed with every micro-batch.
+
+    The call list holds the losses as the lines loaded before ``known_before`` showed them, by default the
+    start of the second day after the as-of date; these lines must have arrived when a run starts. The stream keeps
+    the latest version of each line, by ranges of ids, so that a correction replaces what it
+    corrects in any order of arrival. Of lines dated up to the as-of date it keeps id and load time only.
+    The table ``recoveries`` in the output folder can be read while the stream runs.
+    """
+    cfg = WinbackConfig(as_of=as_of)
+    known_before = known_before or datetime.combine(as_of + timedelta(days=2), datetime.min.time())
+    folder = _folder(spark, output_dir, f"recoveries-{as_of}-{known_before:%Y%m%dT%H%M%S}", data_dir)
+    store, s = TableStore(spark, folder), Sources(spark, data_dir)
+    columns = ["delivery_id", "sku", "ship_date", "net_sales"]
+    later = F.col("ship_date") > F.lit(as_of)
+    lines = line_stream(spark, data_dir, files_per_batch).select("line_id", "loaded_at", *[F.when(later, F.col(c)).alias(c) for c in columns])
+
+    def latest(rows: DataFrame) -> DataFrame:
+        rest = [c for c in rows.columns if c != "line_id"]
+        return rows.groupBy("line_id").agg(F.max_by(F.struct(*rest), "loaded_at").alias("row")).select("line_id", "row.*")
+
+    @cache
+    def call_list() -> DataFrame:
+        known = s.transaction_lines.where(F.col("loaded_at") < F.lit(known_before).cast("timestamp_ntz"))
+        found = Analysis(s.replace(transaction_lines=quality.current_lines(known)), cfg).losses
+        return found.select(*[F.col(k).alias(f"_{k}") for k in PAIR], "opportunity").checkpoint()
+
+    def recoveries() -> DataFrame:
+        bought = store.read("lines").where("ship_date is not null").select(*columns)
+        since = sales.lookback_sales_lines(bought, s.deliveries, s.sku_packs, cfg, columns).groupBy(*PAIR).agg(
+            F.min(F.when(F.col("net_sales") > 0, F.col("ship_date"))).alias("first_return"),
+            F.sum("net_sales").cast("decimal(23,2)").alias("revenue_since"),
+        ).where("first_return is not null")
+        called = call_list()
+        return since.join(called, [since[k].eqNullSafe(called[f"_{k}"]) for k in PAIR]).select(*since.columns, "opportunity")
+
+    keep = _into(store, "lines", latest, "line_range", F.floor(F.col("line_id") / lines_per_part))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        keep(batch, batch_id)
+        store.write_once(recoveries, "recoveries", str(batch_id))
+
+    _run(lines.writeStream.option("checkpointLocation", f"{folder}/_checkpoint").foreachBatch(write), once)
+    schema = StructType.fromDDL("location_id string, pack_id int, first_return date, revenue_since decimal(23,2), opportunity decimal(23,2)")
+    return _stored(store, "recoveries", schema)
