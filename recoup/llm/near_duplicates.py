@@ -10,8 +10,8 @@
 4. Inside a cluster all sketches are compared, and every pair that may reach the
    threshold is confirmed on the full shingle sets. A task returns a spanning set of
    links, at most one for each text.
-5. A large cluster is cut into blocks. Each block also meets a few texts drawn from the whole
-   cluster, so that the copies of one text are joined at once. Linked texts share a
+5. A cluster of a few blocks is compared block by block. A larger one is cut into blocks that
+   each meet a few texts drawn from the whole cluster, so that the copies of one text are joined at once. Linked texts share a
    shingle among the rarest fifth of each, so only texts that share such a shingle with
    another group go on, in new clusters. A template that many texts fill in differently
    brings none of them together. What no longer shrinks is compared block by block.
@@ -43,7 +43,9 @@ class NearDuplicates:
 
     ``margin``: how far a sketch's estimate may lie below the truth; about four times its error.
     ``block``: texts of a cluster that one task compares with as many others.
-    ``drawn``: about how many texts of a large cluster every block meets.
+    ``blocks``: up to how many blocks of a cluster are compared with one another at once, which sends each text
+    to as many tasks. Larger clusters are first split by their rare shingles. Both ways find all links.
+    ``drawn``: about how many texts of such a larger cluster every block meets.
     """
 
     shingle: int = 5
@@ -53,6 +55,7 @@ class NearDuplicates:
     sketch_bits: int = 1024
     margin: float = 0.11
     block: int = 512
+    blocks: int = 16
     drawn: int = 64
 
     @property
@@ -225,31 +228,33 @@ def _compared_in_parts(texts: DataFrame, clusters: DataFrame, sizes: DataFrame,
         found, first, sketches = _sets_of(table, how)
         ids, everyone = table["id"].to_numpy(), np.arange(len(table))
         links = np.array(confirmed_links(everyone, everyone, found, first, sketches, how), np.int64).reshape(-1, 2)
-        out = [pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]], "rare": pa.nulls(len(links), pa.int64())})]
+        out = [pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]], "rare": pa.nulls(len(links), pa.list_(pa.int64()))})]
         if table["parts"][0].as_py() > 1:
             row, rare = rare_shingles(found, first, table["drawn"].to_numpy(), how.percent)
-            own = (table["home"].to_numpy() == table["part"].to_numpy())[row]
-            cluster = table["cluster"].to_numpy()[row[own]].view(np.uint64)
-            key = tx.mix(rare[own] ^ tx.mix(cluster)).view(np.int64)
-            out.append(pa.table({"a": ids[row[own]], "b": pa.nulls(len(key), pa.int64()), "rare": key}))
+            own = table["home"].to_numpy() == table["part"].to_numpy()
+            cluster = table["cluster"].to_numpy()[row].view(np.uint64)
+            key = pa.array(tx.mix(rare ^ tx.mix(cluster)).view(np.int64))
+            ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(table)))])
+            held = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), key)
+            out.append(pa.table({"a": ids, "b": pa.nulls(len(ids), pa.int64()), "rare": held}).filter(pa.array(own)))
         return pa.concat_tables(out)
 
-    return texts.join(tasks, "id").groupBy("cluster", "part").applyInArrow(run, "a bigint, b bigint, rare bigint")
+    return texts.join(tasks, "id").groupBy("cluster", "part").applyInArrow(run, "a bigint, b bigint, rare array<bigint>")
 
 
 def _still_apart(compared: DataFrame) -> DataFrame:
     """Clusters of the texts that share a rare shingle with a text of another group."""
     roots = connected_components(compared.where("rare is null").select("a", "b"))
     rare = compared.where("rare is not null").select(F.col("a").alias("id"), "rare")
-    rare = rare.join(roots, "id", "left").select("id", "rare", F.coalesce("root", "id").alias("group"))
+    texts = rare.join(roots, "id", "left").select("id", "rare", F.coalesce("root", "id").alias("group")).checkpoint()
+    rare = texts.select("id", "group", F.explode("rare").alias("rare"))
     several = rare.groupBy("rare").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("rare")
-    groups = rare.select("id", "group").distinct()
-    return _joined(rare.join(several, "rare").select("id", "rare"), "rare").join(groups, "id")
+    return _joined(rare.join(several, "rare").select("id", "rare"), "rare").join(texts.select("id", "group"), "id")
 
 
 def _compared_by_blocks(texts: DataFrame, clusters: DataFrame, sizes: DataFrame, how: NearDuplicates) -> DataFrame:
     """Links ``a``, ``b`` between all texts of a cluster, but for pairs within its largest group."""
-    main = F.col("group") == F.col("main")
+    main = (F.col("group") == F.col("main")) & (F.col("n_main") > 0)
     mains, others = F.ceil(F.col("n_main") / how.block).cast("int"), F.ceil((F.col("n") - F.col("n_main")) / how.block).cast("int")
     place = lambda blocks: F.pmod(F.xxhash64("id"), blocks).cast("int")
     dealt = clusters.join(sizes.where("n > n_main"), "cluster").select(
@@ -280,14 +285,14 @@ def _links(texts: DataFrame, clusters: DataFrame, how: NearDuplicates) -> DataFr
     clusters, links, before = clusters.withColumn("group", F.col("id")), None, math.inf
     while True:
         sizes = clusters.groupBy("cluster", "group").count().groupBy("cluster").agg(
-            F.sum("count").alias("n"), F.max("count").alias("n_main"), F.max_by("group", F.struct("count", "group")).alias("main")
+            F.sum("count").alias("n"), F.when(F.max("count") > 1, F.max("count")).otherwise(0).alias("n_main"), F.max_by("group", F.struct("count", "group")).alias("main")
         ).checkpoint()
-        pairs = sizes.where(F.col("n") > how.block).agg(F.sum(F.col("n").cast("double") * (F.col("n") - F.col("n_main")))).first()[0] or 0
-        shrinks = pairs <= before / 2
+        pairs = sizes.where(F.col("n") > how.block * how.blocks).agg(F.sum(F.col("n").cast("double") * (F.col("n") - F.col("n_main")))).first()[0] or 0
+        shrinks = 0 < pairs <= before / 2
         found = (_compared_in_parts if shrinks else _compared_by_blocks)(texts, clusters, sizes, how).checkpoint()
         new = (found.where("rare is null") if shrinks else found).select("a", "b")
         links = new if links is None else links.unionByName(new)
-        if not (pairs and shrinks):
+        if not shrinks:
             return links
         clusters, before = _still_apart(found).checkpoint(), pairs
 

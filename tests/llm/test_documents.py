@@ -138,7 +138,7 @@ def test_groups_of_near_duplicates_equal_comparing_all_pairs(spark, texts):
         return {tuple(found[i : i + size]) for i in range(max(1, len(found) - size + 1))} if found else set()
 
     docs = documents(spark, texts)
-    for how in (near_duplicates.NearDuplicates(shingle=4, block=4), near_duplicates.NearDuplicates()):
+    for how in (near_duplicates.NearDuplicates(shingle=4, block=4, blocks=1), near_duplicates.NearDuplicates(shingle=4, block=4, blocks=1000), near_duplicates.NearDuplicates()):
         sets = [shingles(t, how.shingle) for t in texts]
         group = list(range(len(texts)))
         for i in range(len(texts)):
@@ -177,7 +177,7 @@ def test_large_clusters_lose_no_link(spark):
     texts = [fill(40) for _ in range(1500)]
     texts += [f"{t} end" for t in texts[::50]] + [fill(1) for _ in range(400)] + [fill(14) for _ in range(120)]
     docs = documents(spark, texts)
-    for how in (near_duplicates.NearDuplicates(block=64, drawn=8), near_duplicates.NearDuplicates(block=4096)):
+    for how in (near_duplicates.NearDuplicates(block=64, blocks=1, drawn=8), near_duplicates.NearDuplicates(block=4096)):
         sets = [{tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
         rows = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(docs, how).collect()}
         want = {1500 + k: 50 * k for k in range(30)}
