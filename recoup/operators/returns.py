@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recoup.config import WinbackConfig, months_back
+from recoup.functions.logistic import learned_probability
 from recoup.functions.numeric import to_money
 from recoup.operators import sales
 from recoup.operators.losses import loss_rows
@@ -76,8 +74,5 @@ def lead_return_chances(transaction_lines: DataFrame, deliveries: DataFrame, sku
     n, returned = past.agg(F.count("*"), F.coalesce(F.sum("returned"), F.lit(0.0))).first()
     chance = F.lit((returned + 0.5) / (n + 1))
     if 0 < returned < n:
-        vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
-        model = LogisticRegression(labelCol="returned", regParam=0.001).fit(vector.transform(past))
-        now = model.transform(vector.transform(now))
-        chance = F.least(F.greatest(vector_to_array("probability")[1], F.lit(1e-6)), F.lit(1 - 1e-6))
+        chance = learned_probability(past, FEATURES, "returned")
     return now.select(*PAIR, "opportunity", chance.alias("return_chance"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from recoup.config import WinbackConfig
 from recoup.functions.logistic import learned_probability
-from recoup.operators import risk
+from recoup.operators import returns, risk
 from tests.frames import sources
 
 
@@ -44,3 +44,8 @@ def sold(spark):
 def test_loss_risks_after_an_observation(observed):
     risks = {r["location_id"]: r["loss_risk"] for r in risk.loss_risk_scores(*sold(observed)).collect()}
     assert set(risks) == {"L1"} and 0 < risks["L1"] < 1
+
+
+def test_return_chances_after_an_observation(observed):
+    chances = {r["location_id"]: r["return_chance"] for r in returns.lead_return_chances(*sold(observed)).collect()}
+    assert set(chances) == {"L2", "L3", "L4"} and len(set(chances.values())) > 1 and all(0 < p < 1 for p in chances.values())
