@@ -34,3 +34,8 @@ def test_sketch_counts_combine_map_side(spark, data_root):
     # sketches aggregate partially before the exchange and merge after it.
     assert "Expand" not in plan
     assert "theta_sketch_agg" in plan and "partial" in plan.lower()
+
+
+def test_pair_measures_shuffle_the_lines_once(spark, data_root):
+    a = Analysis(Sources(spark, f"{data_root}/sf0.001"), WinbackConfig())
+    assert _plan(sales.pair_facts(a.lines, a.cfg)).count("Exchange hashpartitioning") == 1
