@@ -202,7 +202,8 @@ def account_loss_trend(
     s = Sources(spark, data_dir)
     monthly = []
     for a in dated_analyses(s, [WinbackConfig(as_of=d) for d in month_ends(first_month, last_month)]):
-        found = a.losses.where(
+        # Straight from the lines, as only a few sums are needed of each pair.
+        found = losses.detect_losses(sales.pair_facts(a.lines, a.cfg), a.cfg).where(
             F.col("location_id").isNotNull() & F.col("pack_id").isNotNull() & (F.col("qty_15m") != 0)
         )
         monthly.append(found.select(F.lit(a.cfg.as_of).alias("as_of"), *PAIR, "opportunity"))
