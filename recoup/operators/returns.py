@@ -66,7 +66,8 @@ def lead_return_chances(transaction_lines: DataFrame, deliveries: DataFrame, sku
     earlier = [cfg.with_(as_of=months_back(cfg.as_of, cfg.recent_months + k)) for k in range(dates)]
     known = transaction_lines.where(F.col("ship_date") <= F.lit(cfg.as_of))
     lines = sales.lookback_sales_lines(known, deliveries, sku_packs, earlier[-1], ["delivery_id", "sku", "ship_date", "net_sales"])
-    days = lines.groupBy(*PAIR, "ship_date").agg(F.sum("net_sales").alias("net_sales"), F.coalesce(F.max(F.col("net_sales") > 0), F.lit(False)).alias("bought"))
+    # All lines of a pair in one place, so that both groupings need this shuffle only and tasks hold few pairs.
+    days = lines.repartition(*PAIR).groupBy(*PAIR, "ship_date").agg(F.sum("net_sales").alias("net_sales"), F.coalesce(F.max(F.col("net_sales") > 0), F.lit(False)).alias("bought"))
     found = _dated_losses(days, [cfg, *earlier]).withColumns(_features()).checkpoint()
 
     now = found.where(F.col("at") == F.lit(cfg.as_of))
