@@ -333,10 +333,8 @@ def sku_lead_counts(spark, data_dir, pattern: str = DEFAULT_BRAND_PATTERN,
 
 def lead_grade_migration(spark, data_dir, pattern: str = DEFAULT_BRAND_PATTERN,
                          first: date = date(2025, 9, 30), second: date = DEFAULT_AS_OF) -> DataFrame:
-    s = Sources(spark, data_dir)
-    one = Analysis(s, WinbackConfig(as_of=first)).leads(pattern)
-    two = Analysis(s, WinbackConfig(as_of=second)).leads(pattern)
-    return reports.lead_grade_migration(one, two)
+    dated = dated_analyses(Sources(spark, data_dir), [WinbackConfig(as_of=d) for d in (first, second)])
+    return reports.lead_grade_migration(*[a.leads(pattern) for a in dated])
 
 
 def grade_backtest(spark, data_dir, pattern: str = DEFAULT_BRAND_PATTERN,
