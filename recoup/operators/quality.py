@@ -6,6 +6,8 @@ aggregates (combined map-side) rather than windows over the copies.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -158,6 +160,22 @@ def late_line_summary(transaction_lines: DataFrame, lag_days: int = 7) -> DataFr
     )
 
 
+def line_versions(transaction_lines: DataFrame, known_before: datetime, columns: list[str]) -> DataFrame:
+    """``columns`` of each line as known before a time and as known now, marked by ``then`` and ``now``.
+
+    A line that no later load changed is one row with both marks, so one grouping serves both times.
+    """
+    loaded = F.col("loaded_at")
+    early = loaded < F.lit(known_before).cast("timestamp_ntz")
+    latest = lambda inside: F.max_by(F.when(inside, F.struct(*columns)), F.when(inside, loaded))
+    found = transaction_lines.groupBy("line_id").agg(latest(early).alias("old"), latest(~early).alias("new"))
+    versions = F.array(
+        F.struct(F.col("old").alias("line"), F.lit(True).alias("then"), F.col("new").isNull().alias("now")),
+        F.struct(F.col("new").alias("line"), F.lit(False).alias("then"), F.lit(True).alias("now")),
+    )
+    return found.select(F.inline(versions)).where(F.col("line").isNotNull()).select("line.*", "then", "now")
+
+
 def current_lines(transaction_lines: DataFrame) -> DataFrame:
     """One row per line_id: its version with the greatest loaded_at (copies are identical)."""
     latest = F.max_by(F.struct(*LINE_COLUMNS), F.col("loaded_at"))

@@ -163,14 +163,15 @@ def loss_restatement(
     """
     s = Sources(spark, data_dir)
     known_before = known_before or datetime.combine(as_of + timedelta(days=2), datetime.min.time())
-    lines, cfg = s.transaction_lines, WinbackConfig(as_of=as_of)
-    known = lines.where(F.col("loaded_at") < F.lit(known_before).cast("timestamp_ntz"))
-    then, now = (Analysis(s.replace(transaction_lines=quality.current_lines(x)), cfg).losses for x in (known, lines))
-    names = F.create_map(*map(F.lit, ("continuing", "confirmed", "recovered", "withdrawn", "new", "missed")))
-    return reports.loss_changes(then, now).select(
-        *PAIR, names[F.col("status")].alias("status"),
-        F.col("opportunity_d1").alias("opportunity_then"), F.col("opportunity_d2").alias("opportunity_now"),
-    )
+    cfg, columns = WinbackConfig(as_of=as_of), ["delivery_id", "sku", "ship_date", "net_sales"]
+    versions = quality.line_versions(s.transaction_lines, known_before, columns)
+    lines = sales.lookback_sales_lines(versions, s.deliveries, s.sku_packs, cfg, [*columns, "then", "now"])
+    then, now = F.col("opportunity_then"), F.col("opportunity_now")
+    found = sales.pair_revenue(lines, cfg, ["then", "now"]).select(*PAIR, *[
+        losses.shortfall(F.col(f"rev_15m_{v}"), F.col(f"rev_3m_{v}"), cfg).alias(f"opportunity_{v}") for v in ("then", "now")
+    ])
+    status = F.when(now.isNull(), "withdrawn").when(then.isNull(), "missed").otherwise("confirmed")
+    return found.where(then.isNotNull() | now.isNotNull()).select(*PAIR, status.alias("status"), then, now)
 
 
 def silent_buyers(spark, data_dir, as_of: date = DEFAULT_AS_OF) -> DataFrame:
